@@ -55,16 +55,6 @@ class GroupFit:
         return float(self.coef[0] - np.dot(self.coef[1:] / self.sd, self.mu))
 
 
-def _softplus(m: Column) -> Column:
-    """log(1 + exp(m)) without overflow."""
-    return F.greatest(m, F.lit(0.0)) + F.log1p(F.exp(-F.abs(m)))
-
-
-def _sigmoid(m: Column) -> Column:
-    e = F.exp(-F.abs(m))
-    return F.when(m >= 0, F.lit(1.0) / (F.lit(1.0) + e)).otherwise(e / (F.lit(1.0) + e))
-
-
 def group_stats(df: DataFrame, group: str, features, label: str) -> DataFrame:
     """Rows, positives, and feature means and spreads per group."""
     aggs = [F.count(F.lit(1)).alias("n"), F.sum(F.col(label).cast("long")).alias("pos")]
@@ -74,16 +64,26 @@ def group_stats(df: DataFrame, group: str, features, label: str) -> DataFrame:
     return df.groupBy(group).agg(*aggs)
 
 
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def _evaluate(
     spark: SparkSession, df: DataFrame, group: str, features, label: str, states: dict, C: float
 ) -> dict:
-    """Loss, gradient and Hessian at every group's trial point, in one pass."""
+    """Loss, gradient and Hessian at every group's trial point, in one pass.
+
+    The per-row work is three projections written as SQL text (one call to
+    the JVM each, however many features): standardised features and the
+    margin; probability, residual, curvature and loss; then 1 + (p+1) +
+    (p+1)(p+2)/2 plain sums per group.
+    """
     p = len(features)
     rows = []
     for g, s in states.items():
         rows.append((g, *[float(v) for v in s.trial], *[float(v) for v in s.mu], *[float(v) for v in s.sd]))
     schema = ", ".join(
-        [f"{group} string"]
+        [f"{_q(group)} string"]
         + [f"_c{j} double" for j in range(p + 1)]
         + [f"_mu{j} double" for j in range(p)]
         + [f"_sd{j} double" for j in range(p)]
@@ -91,31 +91,31 @@ def _evaluate(
     params = spark.createDataFrame(rows, schema)
     # One parameter row per trained group: the side is as small as the group count.
     joined = df.join(F.broadcast(params), group)
-    z = [F.lit(1.0)] + [
-        (F.col(f).cast("double") - F.col(f"_mu{j}")) / F.col(f"_sd{j}") for j, f in enumerate(features)
-    ]
-    zc = [F.lit(1.0)] + [F.col(f"_z{j}") for j in range(1, p + 1)]
-    with_z = joined.select(
-        group,
-        F.col(label).cast("double").alias("_y"),
-        *[z[j].alias(f"_z{j}") for j in range(1, p + 1)],
-        *[F.col(f"_c{j}") for j in range(p + 1)],
+    zs = [f"(cast({_q(f)} as double) - _mu{j}) / _sd{j} AS _z{j + 1}" for j, f in enumerate(features)]
+    margin = " + ".join(["_c0"] + [f"_c{j + 1} * _z{j + 1}" for j in range(p)])
+    stage1 = joined.selectExpr(
+        _q(group), f"cast({_q(label)} as double) AS _y", *zs, *[f"_c{j}" for j in range(p + 1)]
+    ).selectExpr(_q(group), "_y", *[f"_z{j}" for j in range(1, p + 1)], f"{margin} AS _m")
+    stage2 = stage1.selectExpr(
+        _q(group),
+        *[f"_z{j}" for j in range(1, p + 1)],
+        "1.0D / (1.0D + exp(-_m)) AS _p",
+        "_y",
+        "greatest(_m, 0.0D) + log1p(exp(-abs(_m))) - _y * _m AS _l",
+    ).selectExpr(
+        _q(group),
+        *[f"_z{j}" for j in range(1, p + 1)],
+        "_l",
+        "_p - _y AS _r",
+        "_p * (1.0D - _p) AS _w",
     )
-    margin = F.col("_c0")
-    for j in range(1, p + 1):
-        margin = margin + F.col(f"_c{j}") * F.col(f"_z{j}")
-    scored = with_z.select(group, "_y", *[f"_z{j}" for j in range(1, p + 1)], margin.alias("_m"))
-    sign_margin = F.when(F.col("_y") == 1.0, F.col("_m")).otherwise(-F.col("_m"))
-    prob = _sigmoid(F.col("_m"))
-    resid = prob - F.col("_y")
-    curv = prob * (F.lit(1.0) - prob)
-    aggs = [F.sum(_softplus(-sign_margin)).alias("loss")]
-    aggs += [F.sum(resid * zc[j]).alias(f"g{j}") for j in range(p + 1)]
+    zc = ["1.0D"] + [f"_z{j}" for j in range(1, p + 1)]
+    aggs = ["sum(_l) AS loss"] + [f"sum(_r * {zc[j]}) AS g{j}" for j in range(p + 1)]
     for a in range(p + 1):
         for b in range(a, p + 1):
-            aggs.append(F.sum(curv * zc[a] * zc[b]).alias(f"h{a}_{b}"))
+            aggs.append(f"sum(_w * {zc[a]} * {zc[b]}) AS h{a}_{b}")
     out = {}
-    for r in scored.groupBy(group).agg(*aggs).collect():
+    for r in stage2.groupBy(group).agg(*[F.expr(a) for a in aggs]).collect():
         d = r.asDict()
         g = d[group]
         s = states[g]
@@ -147,11 +147,13 @@ def fit_groups(
     max_iter: int = DEFAULT_MAX_ITER,
     tol: float = 1e-13,
     stats: list | None = None,
+    warm_start: tuple | None = None,
 ) -> dict:
     """Fit every group of ``df`` that holds both labels.
 
     Returns ``{group: GroupFit}`` for fitted groups.  ``stats`` may pass the
-    rows of ``group_stats`` when the caller already has them.
+    rows of ``group_stats`` when the caller already has them; ``warm_start``
+    ``(weights, intercept)`` starts every group from that model instead of 0.
     """
     features = list(features)
     p = len(features)
@@ -167,6 +169,9 @@ def fit_groups(
         sd = np.array([d[f"sd{j}"] or 0.0 for j in range(p)], dtype=float)
         sd[~(sd > 0)] = 1.0
         coef = np.zeros(p + 1)
+        if warm_start is not None:
+            w0, b0 = np.asarray(warm_start[0], dtype=float), float(warm_start[1])
+            coef = np.concatenate([[b0 + float(np.dot(w0, mu))], w0 * sd])
         states[d[group]] = GroupFit(n=n, positives=pos, mu=mu, sd=sd, coef=coef, trial=coef.copy())
     active = dict(states)
     for _ in range(max_iter * 4):

@@ -16,6 +16,31 @@ from pyspark.sql import functions as F
 DEFAULT_BUCKET_ROWS = 1 << 21
 
 
+def bucketize(df: DataFrame, order_col: str, groups, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+    """Add ``_b``, an order-preserving bucket of ``order_col`` inside each group,
+    and the group's row count ``_n``.
+
+    Buckets are equal-width ranges of the numeric order key, about
+    ``_n / bucket_rows`` of them per group; the index never decreases as the
+    key grows, which is all that callers rely on.  Skewed keys only unbalance
+    the buckets, never a result.
+    """
+    key = F.col(order_col)
+    stats = df.groupBy(*groups).agg(
+        F.min(key).cast("double").alias("_lo"),
+        F.max(key).cast("double").alias("_hi"),
+        F.count(F.lit(1)).alias("_n"),
+    )
+    stats = stats.withColumn("_nb", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(float(bucket_rows)))))
+    width = (F.col("_hi") - F.col("_lo")) + F.lit(1.0)
+    raw = F.floor((key.cast("double") - F.col("_lo")) / width * F.col("_nb").cast("double"))
+    return (
+        df.join(stats, list(groups))
+        .withColumn("_b", F.least(F.greatest(raw, F.lit(0)), F.col("_nb") - 1).cast("long"))
+        .drop("_lo", "_hi", "_nb")
+    )
+
+
 def ordered_positions(
     df: DataFrame,
     order_col: str,
@@ -29,28 +54,13 @@ def ordered_positions(
     ordered by the numeric ``order_col`` and then ``tiebreak``.
 
     ``size_col``, when given, receives the number of rows of the group.
-    Buckets are equal-width ranges of ``order_col`` per group, sized so that a
-    group of n rows gets about n / ``bucket_rows`` of them; the bucket index is
-    monotone in the order key, which is all correctness needs.  Skewed keys
-    only unbalance the buckets, never the result.
     """
     groups = list(group_cols)
     data = df
     if not groups:
         data = data.withColumn("_grp", F.lit(0))
         groups = ["_grp"]
-    key = F.col(order_col)
-    stats = data.groupBy(*groups).agg(
-        F.min(key).cast("double").alias("_lo"),
-        F.max(key).cast("double").alias("_hi"),
-        F.count(F.lit(1)).alias("_n"),
-    )
-    stats = stats.withColumn("_nb", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(float(bucket_rows)))))
-    width = (F.col("_hi") - F.col("_lo")) + F.lit(1.0)
-    raw_bucket = F.floor((key.cast("double") - F.col("_lo")) / width * F.col("_nb").cast("double"))
-    bucketed = data.join(stats, groups).withColumn(
-        "_b", F.least(F.greatest(raw_bucket, F.lit(0)), F.col("_nb") - 1).cast("long")
-    )
+    bucketed = bucketize(data, order_col, groups, bucket_rows)
     order = [F.col(order_col)] + [F.col(c) for c in tiebreak]
     local = Window.partitionBy(*groups, "_b").orderBy(*order)
     ranked = bucketed.withColumn("_local", F.row_number().over(local) - 1)
@@ -64,7 +74,39 @@ def ordered_positions(
     )
     if size_col:
         out = out.withColumn(size_col, F.col("_n").cast("long"))
-    drop = ["_lo", "_hi", "_n", "_nb", "_b", "_local", "_base"]
+    drop = ["_n", "_b", "_local", "_base"]
     if not group_cols:
         drop.append("_grp")
     return out.drop(*drop)
+
+
+def prior_max(
+    df: DataFrame,
+    order_col: str,
+    value_col: str,
+    group_cols,
+    out_col: str = "prior_max",
+    bucket_rows: int = DEFAULT_BUCKET_ROWS,
+) -> DataFrame:
+    """Add ``out_col``: the largest ``value_col`` among rows of the same group
+    with a strictly lower ``order_col`` (null for the first row).
+
+    A running maximum inside each bucket, combined with the maximum of all
+    earlier buckets from the small per-bucket table.
+    """
+    groups = list(group_cols)
+    bucketed = bucketize(df, order_col, groups, bucket_rows)
+    inside = (
+        Window.partitionBy(*groups, "_b")
+        .orderBy(order_col)
+        .rangeBetween(Window.unboundedPreceding, -1)
+    )
+    local = bucketed.withColumn("_in", F.max(value_col).over(inside))
+    per_bucket = bucketed.groupBy(*groups, "_b").agg(F.max(value_col).alias("_bm"))
+    before = Window.partitionBy(*groups).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_bucket.select(*groups, "_b", F.max("_bm").over(before).alias("_carry"))
+    out = local.join(carried, groups + ["_b"])
+    best = F.when(F.col("_carry").isNull(), F.col("_in")).when(F.col("_in").isNull(), F.col("_carry")).otherwise(
+        F.greatest("_carry", "_in")
+    )
+    return out.withColumn(out_col, best).drop("_n", "_b", "_in", "_carry")
