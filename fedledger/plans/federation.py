@@ -368,3 +368,192 @@ def accuracy_quantiles(rounds: DataFrame, accuracy: int = 10_000) -> DataFrame:
 def run_approx_accuracy_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and p90 of round accuracy per topic."""
     return accuracy_quantiles(rounds_of(_log(spark, data_dir)))
+
+
+# Reference SQL (DuckDB).  Validation is restated with DuckDB's JSON
+# functions; DuckDB reads NaN and Infinity tokens as numbers, like Python.
+VALID_UPDATES_CTE = """
+WITH raw AS (
+  SELECT topic, msg_offset, msg_ts_ms, value, try(decode(value)) AS txt FROM update_log),
+parsed AS (
+  SELECT *, CASE WHEN txt IS NOT NULL AND json_valid(txt) AND json_type(txt) = 'OBJECT'
+                 THEN CAST(txt AS JSON) END AS j
+  FROM raw),
+typed AS (
+  SELECT *,
+    json_type(j, '$.node_id') AS t_node, json_type(j, '$.weights') AS t_w,
+    json_type(j, '$.intercept') AS t_b, json_type(j, '$.num_samples') AS t_n,
+    json_type(j, '$.accuracy') AS t_a, json_extract(j, '$.weights[*]') AS w_items
+  FROM parsed),
+checked AS (
+  SELECT topic, msg_offset, msg_ts_ms, j, w_items,
+    CASE
+      WHEN value IS NULL THEN 'null_value'
+      WHEN j IS NULL THEN 'bad_json'
+      WHEN coalesce(t_node, 'NULL') = 'NULL' OR coalesce(t_w, 'NULL') = 'NULL'
+        OR coalesce(t_b, 'NULL') = 'NULL' OR coalesce(t_n, 'NULL') = 'NULL'
+        OR coalesce(t_a, 'NULL') = 'NULL' THEN 'missing_field'
+      WHEN t_node <> 'VARCHAR' OR t_w <> 'ARRAY'
+        OR NOT coalesce(list_bool_and(list_transform(w_items,
+               lambda x: json_type(x) IN ('BIGINT', 'UBIGINT', 'DOUBLE'))), true)
+        OR t_b NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE') OR t_a NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+        OR t_n NOT IN ('BIGINT', 'UBIGINT')
+        OR (t_n = 'UBIGINT' AND CAST(json_extract_string(j, '$.num_samples') AS HUGEINT) > 9223372036854775807)
+        THEN 'bad_type'
+      WHEN len(w_items) <> 6 THEN 'bad_length'
+      WHEN NOT (isfinite(CAST(json_extract(j, '$.intercept') AS DOUBLE))
+                AND isfinite(CAST(json_extract(j, '$.accuracy') AS DOUBLE))
+                AND coalesce(list_bool_and(list_transform(w_items, lambda x: isfinite(CAST(x AS DOUBLE)))), true))
+        THEN 'not_finite'
+      WHEN CAST(json_extract(j, '$.num_samples') AS BIGINT) <= 0 THEN 'bad_samples'
+    END AS reason
+  FROM typed),
+valid AS (
+  SELECT topic, msg_offset, msg_ts_ms,
+         json_extract_string(j, '$.node_id') AS node_id,
+         list_transform(w_items, lambda x: CAST(x AS DOUBLE)) AS weights,
+         CAST(json_extract(j, '$.intercept') AS DOUBLE) AS intercept,
+         CAST(json_extract(j, '$.num_samples') AS BIGINT) AS num_samples,
+         CAST(json_extract(j, '$.accuracy') AS DOUBLE) AS accuracy
+  FROM checked WHERE reason IS NULL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY topic ORDER BY msg_offset) - 1 AS rk,
+         count(*) OVER (PARTITION BY topic) AS nv
+  FROM valid),
+slotted AS (
+  SELECT *, CAST(rk % 2 + 1 AS INTEGER) AS slot,
+         CAST(CASE WHEN rk < (nv // 2) * 2 THEN rk // 2 + 1 END AS BIGINT) AS round
+  FROM ranked),
+rounds AS (
+  SELECT topic, round,
+    sum(CAST(num_samples AS DOUBLE) * accuracy) / CAST(sum(num_samples) AS DOUBLE) AS accuracy,
+    list(node_id ORDER BY msg_offset) AS participating_nodes,
+    arg_max(msg_ts_ms, msg_offset) AS timestamp,
+    arg_min(msg_ts_ms, msg_offset) AS first_ts,
+    min(msg_offset) AS open_offset, max(msg_offset) AS close_offset,
+    CAST(sum(num_samples) AS BIGINT) AS total_samples,
+    [sum(CAST(num_samples AS DOUBLE) * weights[1]) / CAST(sum(num_samples) AS DOUBLE),
+     sum(CAST(num_samples AS DOUBLE) * weights[2]) / CAST(sum(num_samples) AS DOUBLE),
+     sum(CAST(num_samples AS DOUBLE) * weights[3]) / CAST(sum(num_samples) AS DOUBLE),
+     sum(CAST(num_samples AS DOUBLE) * weights[4]) / CAST(sum(num_samples) AS DOUBLE),
+     sum(CAST(num_samples AS DOUBLE) * weights[5]) / CAST(sum(num_samples) AS DOUBLE),
+     sum(CAST(num_samples AS DOUBLE) * weights[6]) / CAST(sum(num_samples) AS DOUBLE)] AS weights,
+    sum(CAST(num_samples AS DOUBLE) * intercept) / CAST(sum(num_samples) AS DOUBLE) AS intercept
+  FROM slotted WHERE round IS NOT NULL GROUP BY topic, round)
+"""
+
+DECODE_UPDATES_SQL = VALID_UPDATES_CTE + """
+SELECT topic, msg_offset, msg_ts_ms, node_id, weights, intercept, num_samples, accuracy FROM valid
+"""
+
+REJECTED_UPDATES_SQL = VALID_UPDATES_CTE + """
+SELECT topic, msg_offset, msg_ts_ms, reason FROM checked WHERE reason IS NOT NULL
+"""
+
+UPDATE_RECEIPTS_SQL = VALID_UPDATES_CTE + """
+SELECT topic, msg_offset, node_id, accuracy, printf('%.2f', accuracy * 100) || '%' AS accuracy_pct FROM valid
+"""
+
+SCALED_UPDATES_SQL = VALID_UPDATES_CTE + """
+SELECT topic, msg_offset,
+       list_transform(weights, lambda w: w * CAST(num_samples AS DOUBLE)) AS scaled_weights,
+       intercept * CAST(num_samples AS DOUBLE) AS scaled_intercept,
+       accuracy * CAST(num_samples AS DOUBLE) AS scaled_accuracy, num_samples
+FROM valid
+"""
+
+COUNT_ROUNDS_SQL = VALID_UPDATES_CTE + """
+SELECT topic, msg_offset, node_id, slot, round FROM slotted
+"""
+
+PENDING_UPDATES_SQL = VALID_UPDATES_CTE + """
+SELECT topic, msg_offset, msg_ts_ms, node_id FROM slotted WHERE round IS NULL
+"""
+
+FEDERATED_ROUNDS_SQL = VALID_UPDATES_CTE + """
+SELECT topic, round, accuracy, participating_nodes, timestamp, total_samples, weights, intercept FROM rounds
+"""
+
+APPEND_HISTORY_SQL = FEDERATED_ROUNDS_SQL
+
+REPLAY_HISTORY_SQL = VALID_UPDATES_CTE + """
+SELECT topic, round, accuracy, participating_nodes, timestamp FROM rounds
+"""
+
+ROUND_PARTICIPANTS_SQL = VALID_UPDATES_CTE + """
+SELECT topic, round, participating_nodes, CAST(len(participating_nodes) AS INTEGER) AS participant_count,
+       CAST(len(list_distinct(participating_nodes)) AS INTEGER) AS distinct_nodes
+FROM rounds
+"""
+
+ROUND_CLOSE_TIME_SQL = VALID_UPDATES_CTE + """
+SELECT topic, round, open_offset, close_offset, timestamp, first_ts, timestamp < first_ts AS closed_by_older
+FROM rounds
+"""
+
+ROUND_INTERVALS_SQL = VALID_UPDATES_CTE + """
+SELECT a.topic, a.round, a.timestamp - b.timestamp AS interval_ms
+FROM rounds a JOIN rounds b ON a.topic = b.topic AND a.round = b.round + 1
+"""
+
+FEDERATION_SUMMARY_SQL = VALID_UPDATES_CTE + """
+, per_topic AS (
+  SELECT topic, count(*) AS messages, count(*) FILTER (WHERE reason IS NULL) AS valid,
+         min(msg_ts_ms) AS first_ts, max(msg_ts_ms) AS last_ts
+  FROM checked GROUP BY topic),
+latest AS (SELECT topic, max(round) AS latest_round, arg_max(accuracy, round) AS latest_accuracy
+           FROM rounds GROUP BY topic)
+SELECT p.topic, CAST(messages AS BIGINT) AS messages, CAST(valid AS BIGINT) AS valid,
+       CAST(messages - valid AS BIGINT) AS rejected, CAST(valid // 2 AS BIGINT) AS rounds,
+       CAST(valid % 2 AS INTEGER) AS pending, CAST(latest_round AS BIGINT) AS latest_round,
+       latest_accuracy, first_ts, last_ts
+FROM per_topic p LEFT JOIN latest l USING (topic)
+"""
+
+ROUND_MODEL_FEATURES_SQL = VALID_UPDATES_CTE + """
+, params AS (
+  SELECT topic, round, unnest(list_concat(weights, [intercept])) AS value,
+         unnest(range(0, 7)) AS position
+  FROM rounds)
+SELECT topic, round, CAST(position AS INTEGER) AS position,
+       ['transactionType', 'amount', 'oldBalInitiator', 'newBalInitiator', 'oldBalRecipient',
+        'newBalRecipient', 'intercept'][position + 1] AS feature,
+       value
+FROM params
+"""
+
+ROUNDS_BY_DAY_SQL = VALID_UPDATES_CTE + """
+SELECT topic, DATE '1970-01-01' + CAST(floor(timestamp / 86400000) AS INTEGER) AS day,
+       CAST(count(*) AS BIGINT) AS rounds, CAST(sum(total_samples) AS BIGINT) AS samples,
+       sum(CAST(total_samples AS DOUBLE) * accuracy) / CAST(sum(total_samples) AS DOUBLE) AS accuracy
+FROM rounds GROUP BY topic, day
+"""
+
+SELF_PAIRED_ROUNDS_SQL = VALID_UPDATES_CTE + """
+SELECT topic, round, participating_nodes[1] AS node_id FROM rounds
+WHERE participating_nodes[1] = participating_nodes[2]
+"""
+
+REPEATED_UPDATE_MESSAGES_SQL = """
+SELECT topic, min(msg_offset) AS first_offset, CAST(count(*) AS BIGINT) AS copies,
+       list(msg_offset ORDER BY msg_offset) AS offsets
+FROM update_log WHERE value IS NOT NULL GROUP BY topic, value HAVING count(*) >= 2
+"""
+
+OUT_OF_ORDER_UPDATES_SQL = """
+WITH m AS (
+  SELECT topic, msg_offset, msg_ts_ms,
+         max(msg_ts_ms) OVER (PARTITION BY topic ORDER BY msg_offset
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+  FROM update_log)
+SELECT topic, msg_offset, msg_ts_ms, prior_max - msg_ts_ms AS behind_ms FROM m WHERE msg_ts_ms < prior_max
+"""
+
+NODE_PARTICIPATION_SQL = VALID_UPDATES_CTE + """
+SELECT topic, node_id, CAST(count(*) AS BIGINT) AS updates,
+       CAST(count(*) FILTER (WHERE round IS NOT NULL) AS BIGINT) AS slots,
+       CAST(max(CASE WHEN round IS NULL THEN 1 ELSE 0 END) AS INTEGER) AS pending,
+       CAST(sum(num_samples) AS BIGINT) AS samples,
+       sum(CAST(num_samples AS DOUBLE) * accuracy) / CAST(sum(num_samples) AS DOUBLE) AS mean_accuracy
+FROM slotted GROUP BY topic, node_id
+"""

@@ -197,3 +197,97 @@ def run_fraud_by_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly fraud series over the kept rows."""
     return fraud_by_step(kept_rows(_transfers(spark, data_dir)))
 
+
+
+# Reference SQL (DuckDB) for the results that do not depend on the shuffle.
+KEPT_TRANSFER_CONDITION = """
+    txn_id IS NOT NULL AND step IS NOT NULL AND transactionType IS NOT NULL
+    AND amount IS NOT NULL AND NOT isnan(amount) AND initiator IS NOT NULL
+    AND oldBalInitiator IS NOT NULL AND NOT isnan(oldBalInitiator)
+    AND newBalInitiator IS NOT NULL AND NOT isnan(newBalInitiator)
+    AND recipient IS NOT NULL
+    AND oldBalRecipient IS NOT NULL AND NOT isnan(oldBalRecipient)
+    AND newBalRecipient IS NOT NULL AND NOT isnan(newBalRecipient)
+    AND isFraud IS NOT NULL AND channel IS NOT NULL AND memo IS NOT NULL
+"""
+
+COMPLETE_TRANSFERS_SQL = f"""
+SELECT txn_id, transactionType, amount, oldBalInitiator, newBalInitiator,
+       oldBalRecipient, newBalRecipient, isFraud
+FROM transfers WHERE {KEPT_TRANSFER_CONDITION}
+"""
+
+INVALID_LABELS_SQL = f"""
+SELECT txn_id, isFraud FROM transfers
+WHERE {KEPT_TRANSFER_CONDITION} AND isFraud NOT IN (0, 1)
+"""
+
+_MISSING_COUNTS = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {i} AS ord, count(*) FILTER (WHERE {c} IS NULL{nan}) AS missing_rows FROM transfers"
+    for i, (c, nan) in enumerate(
+        [
+            ("txn_id", ""),
+            ("step", ""),
+            ("transactionType", ""),
+            ("amount", " OR isnan(amount)"),
+            ("initiator", ""),
+            ("oldBalInitiator", " OR isnan(oldBalInitiator)"),
+            ("newBalInitiator", " OR isnan(newBalInitiator)"),
+            ("recipient", ""),
+            ("oldBalRecipient", " OR isnan(oldBalRecipient)"),
+            ("newBalRecipient", " OR isnan(newBalRecipient)"),
+            ("isFraud", ""),
+            ("channel", ""),
+            ("memo", ""),
+        ]
+    )
+)
+
+CLEANING_REPORT_SQL = f"""
+WITH flagged AS (SELECT isFraud, coalesce({KEPT_TRANSFER_CONDITION}, false) AS ok FROM transfers),
+totals AS (
+  SELECT count(*) AS rows_in,
+         count(*) FILTER (WHERE NOT ok) AS rows_dropped,
+         count(*) FILTER (WHERE ok AND isFraud NOT IN (0, 1)) AS bad_labels
+  FROM flagged),
+missing AS ({_MISSING_COUNTS})
+SELECT column_name, CAST(missing_rows AS BIGINT) AS missing_rows, CAST(rows_in AS BIGINT) AS rows_in,
+       CAST(rows_dropped AS BIGINT) AS rows_dropped, CAST(bad_labels AS BIGINT) AS bad_labels
+FROM missing, totals
+"""
+
+TRANSACTION_TYPE_CODES_SQL = f"""
+SELECT transactionType AS transaction_type,
+       CAST(row_number() OVER (ORDER BY transactionType) - 1 AS INTEGER) AS code,
+       CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE isFraud = 1) AS BIGINT) AS frauds
+FROM transfers WHERE {KEPT_TRANSFER_CONDITION} AND isFraud IN (0, 1)
+GROUP BY transactionType
+"""
+
+SHARD_SIZES_SQL = f"""
+WITH n AS (SELECT count(*) AS n FROM transfers WHERE {KEPT_TRANSFER_CONDITION} AND isFraud IN (0, 1))
+SELECT 'Agency_' || CAST(s AS VARCHAR) AS node_id,
+       CAST(n // 3 + CASE WHEN s <= n % 3 THEN 1 ELSE 0 END AS BIGINT) AS rows
+FROM n, range(1, 4) AS r(s)
+"""
+
+FRAUD_BY_TYPE_SQL = """
+SELECT transactionType AS transaction_type,
+       CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE isFraud IN (0, 1)) AS BIGINT) AS labelled,
+       CAST(count(*) FILTER (WHERE isFraud = 1) AS BIGINT) AS frauds,
+       CASE WHEN count(*) FILTER (WHERE isFraud IN (0, 1)) > 0
+            THEN count(*) FILTER (WHERE isFraud = 1) / count(*) FILTER (WHERE isFraud IN (0, 1)) END
+            AS fraud_rate
+FROM transfers GROUP BY transactionType
+"""
+
+FRAUD_BY_STEP_SQL = f"""
+SELECT step, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE isFraud = 1) AS BIGINT) AS frauds,
+       sum(amount) AS amount_total,
+       coalesce(sum(amount) FILTER (WHERE isFraud = 1), 0.0) AS fraud_amount
+FROM transfers WHERE {KEPT_TRANSFER_CONDITION} AND isFraud IN (0, 1)
+GROUP BY step
+"""
