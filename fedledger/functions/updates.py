@@ -95,7 +95,7 @@ def with_update_fields(df: DataFrame, value: str = "value") -> DataFrame:
     # The merged element type is numeric only when every element is a number;
     # a JSON null element merges away, so nulls are counted separately.
     weights_numeric = (
-        F.col("_k_weights").rlike(r"^ARRAY<(BIGINT|DOUBLE|FLOAT|DECIMAL\(\d+,\d+\))>$")
+        F.col("_k_weights").rlike(r"^ARRAY<(BIGINT|DOUBLE|FLOAT|VOID|DECIMAL\(\d+,\d+\))>$")
         & (F.size(F.array_compact(F.col("weights"))) == F.size(items))
     )
     well_typed = (

@@ -26,7 +26,7 @@ from fedledger.operators.encoding import encode_types, type_code_table
 from fedledger.operators.positions import DEFAULT_BUCKET_ROWS
 from fedledger.operators.shards import approx_shards, equal_shards, shard_sizes, shuffle_positions
 from fedledger.schema import DEFAULT_SEED, DEFAULT_SHARDS, FEATURES, LABEL, MODEL_COLUMNS, node_name
-from fedledger.session import output_dir, read_table
+from fedledger.session import output_dir, read_table, run_folder
 
 log = logging.getLogger(__name__)
 
@@ -76,16 +76,16 @@ def shard_stats_of(shards: DataFrame, k: int = DEFAULT_SHARDS) -> DataFrame:
     )
 
 
-def prepared_shards(
-    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, k: int = DEFAULT_SHARDS
+def write_prepared(
+    spark: SparkSession, data_dir: str, path: str, seed: int = DEFAULT_SEED, k: int = DEFAULT_SHARDS
 ) -> DataFrame:
-    """Prepare, write and re-read the shard table of ``data_dir``'s transfers.
+    """Prepare ``data_dir``'s transfers, replace the shard table at ``path``,
+    report rows and frauds per shard, and return the written table.
 
     Writing cuts the lineage: training passes read the table, not the shuffle.
     """
     transfers = read_table(spark, data_dir, "transfers")
     require_label(transfers)
-    path = output_dir(spark, data_dir, f"shards_s{seed}_k{k}")
     write_shards(prepare_shards(transfers, seed=seed, k=k), path)
     shards = read_shards(spark, path)
     for r in shard_stats_of(shards, k).orderBy("node_id").collect():
@@ -93,13 +93,22 @@ def prepared_shards(
     return shards
 
 
+def prepared_shards(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, k: int = DEFAULT_SHARDS
+) -> DataFrame:
+    """A freshly written shard table in a folder of this run's own, so that a
+    later preparation never replaces files an earlier DataFrame still reads."""
+    return write_prepared(spark, data_dir, run_folder(spark, data_dir, f"runs/shards_s{seed}_k{k}"), seed, k)
+
+
 def _transfers(spark, data_dir):
     return read_table(spark, data_dir, "transfers")
 
 
 def run_prepare_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the three seed-42 agency shards and return their rows."""
-    return prepared_shards(spark, data_dir)
+    """Write the three seed-42 agency shards, replacing the earlier table."""
+    path = output_dir(spark, data_dir, f"shards_s{DEFAULT_SEED}_k{DEFAULT_SHARDS}")
+    return write_prepared(spark, data_dir, path)
 
 
 def run_shard_stats(spark: SparkSession, data_dir: str) -> DataFrame:

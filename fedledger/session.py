@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,6 +40,11 @@ def output_dir(spark: SparkSession, data_dir: str, name: str) -> str:
     return f"{work_dir(spark)}/fedledger/{tag}/{name}"
 
 
+def run_folder(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A folder no other run uses, below ``output_dir``."""
+    return f"{output_dir(spark, data_dir, name)}/{uuid.uuid4().hex}"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
