@@ -145,7 +145,7 @@ def fit_groups(
     label: str,
     C: float = 1.0,
     max_iter: int = DEFAULT_MAX_ITER,
-    tol: float = 1e-13,
+    tol: float = 1e-10,
     stats: list | None = None,
     warm_start: tuple | None = None,
 ) -> dict:
@@ -168,7 +168,9 @@ def fit_groups(
         mu = np.array([d[f"mu{j}"] for j in range(p)], dtype=float)
         sd = np.array([d[f"sd{j}"] or 0.0 for j in range(p)], dtype=float)
         sd[~(sd > 0)] = 1.0
+        # Start at the class log-odds: the optimum of the intercept-only model.
         coef = np.zeros(p + 1)
+        coef[0] = np.log(pos / (n - pos))
         if warm_start is not None:
             w0, b0 = np.asarray(warm_start[0], dtype=float), float(warm_start[1])
             coef = np.concatenate([[b0 + float(np.dot(w0, mu))], w0 * sd])
@@ -192,7 +194,8 @@ def fit_groups(
             decrement = float(np.dot(grad, s.direction))
             s.history.append((loss, decrement))
             if decrement <= tol * max(1.0, abs(loss)) or s.iterations >= max_iter:
-                # Quadratic convergence: one last full step only improves the point.
+                # Quadratic convergence: the last full step squares the
+                # remaining error, so it is taken without another pass.
                 s.coef = s.coef - s.direction
                 s.converged = decrement <= tol * max(1.0, abs(loss))
                 del active[g]

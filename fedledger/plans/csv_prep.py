@@ -10,12 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fedledger.operators.encoding import encode_types, type_code_table
-from fedledger.operators.shards import equal_shards
-from fedledger.plans.prepare import shard_stats_of, write_shards
+from fedledger.operators.shards import bucket_bits_for
+from fedledger.plans.prepare import shard_and_encode, shard_stats_of, write_shards
 from fedledger.schema import DEFAULT_SEED, DEFAULT_SHARDS, MODEL_COLUMNS
-from fedledger.session import output_dir, read_table
-from fedledger.sources.csv_lines import csv_file_check, csv_rejects, kept_csv_rows, scan_transfer_csv, unlabelled_files
+from fedledger.session import materialize, output_dir, read_table
+from fedledger.sources.csv_lines import (
+    accepted_lines,
+    csv_file_check,
+    csv_rejects,
+    kept_parsed_rows,
+    parse_lines,
+    rejected_lines,
+    scan_transfer_csv,
+    unlabelled_files,
+)
 
 CSV_SHARD_COLUMNS = ("node_id", "file_name", "line_no") + MODEL_COLUMNS
 
@@ -24,25 +32,25 @@ def _lines(spark, data_dir):
     return read_table(spark, data_dir, "transfer_csv_lines")
 
 
-def quarantine(lines: DataFrame, path: str) -> None:
+def quarantine(parsed: DataFrame, lines: DataFrame, path: str) -> None:
     """Replace the quarantine tables: rejected lines and unlabelled files."""
-    csv_rejects(lines).write.mode("overwrite").parquet(f"{path}/lines")
+    rejected_lines(parsed).write.mode("overwrite").parquet(f"{path}/lines")
     unlabelled_files(lines).write.mode("overwrite").parquet(f"{path}/files")
 
 
-def prepare_shards_from_lines(lines: DataFrame, seed: int = DEFAULT_SEED, k: int = DEFAULT_SHARDS) -> DataFrame:
+def prepare_shards_from_parsed(
+    parsed: DataFrame, seed: int = DEFAULT_SEED, k: int = DEFAULT_SHARDS, bucket_bits: int = 0
+) -> DataFrame:
     """Shard rows of the kept CSV lines, keyed by file_name and line_no."""
-    kept = kept_csv_rows(lines)
-    model = kept.select("file_name", "line_no", *MODEL_COLUMNS)
-    sharded = equal_shards(model, model.columns, seed=seed, k=k)
-    return encode_types(sharded, type_code_table(kept)).select(*CSV_SHARD_COLUMNS)
+    model = kept_parsed_rows(parsed).select("file_name", "line_no", *MODEL_COLUMNS)
+    return shard_and_encode(model, seed=seed, k=k, bucket_bits=bucket_bits).select(*CSV_SHARD_COLUMNS)
 
 
 def run_scan_transfer_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed rows of every accepted CSV line; rejects go to quarantine."""
-    lines = _lines(spark, data_dir)
-    csv_rejects(lines).write.mode("overwrite").parquet(output_dir(spark, data_dir, "csv_quarantine/lines"))
-    return scan_transfer_csv(lines)
+    parsed = materialize(parse_lines(_lines(spark, data_dir)))
+    rejected_lines(parsed).write.mode("overwrite").parquet(output_dir(spark, data_dir, "csv_quarantine/lines"))
+    return accepted_lines(parsed)
 
 
 def run_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,9 +66,11 @@ def run_csv_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_prepare_shards_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the three shards prepared from the raw CSV files."""
     lines = _lines(spark, data_dir)
-    quarantine(lines, output_dir(spark, data_dir, "csv_quarantine"))
+    parsed = materialize(parse_lines(lines))
+    quarantine(parsed, lines, output_dir(spark, data_dir, "csv_quarantine"))
     path = output_dir(spark, data_dir, "csv_shards")
-    write_shards(prepare_shards_from_lines(lines), path)
+    bits = bucket_bits_for(lines.count())  # answered from parquet footers
+    write_shards(prepare_shards_from_parsed(parsed, bucket_bits=bits), path)
     shards = spark.read.parquet(path).select(*CSV_SHARD_COLUMNS)
     shard_stats_of(shards).collect()
     return shards

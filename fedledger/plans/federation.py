@@ -17,19 +17,45 @@ from fedledger.functions.updates import encode_update
 from fedledger.operators.positions import prior_max
 from fedledger.operators.rounds import HISTORY_COLUMNS, ROUND_COLUMNS, assign_rounds, merge_rounds
 from fedledger.schema import FEATURES, ROUND_SIZE
-from fedledger.session import output_dir, read_table
-from fedledger.sources.update_log import checked_updates, decode_updates, rejected_updates
+from fedledger.session import materialize, output_dir, read_table
+from fedledger.sources.update_log import DECODED, checked_updates, decode_updates, rejected_updates
 
 
 def _log(spark, data_dir):
     return read_table(spark, data_dir, "update_log")
 
 
+def _checked(spark, data_dir):
+    """Every message of the folder's log validated once and materialised, so
+    the ranking passes and the rejects read typed rows instead of parsing
+    JSON again."""
+    return materialize(checked_updates(_log(spark, data_dir)))
+
+
+def valid_of(checked: DataFrame) -> DataFrame:
+    """Valid typed updates of a validated log."""
+    return checked.where(F.col("reason").isNull()).select(*DECODED)
+
+
+def rejects_of(checked: DataFrame) -> DataFrame:
+    """Invalid messages of a validated log with their first reason."""
+    return checked.where(F.col("reason").isNotNull()).select("topic", "msg_offset", "msg_ts_ms", "reason")
+
+
 def rounds_of(log: DataFrame, size: int = ROUND_SIZE) -> DataFrame:
     """All closed rounds of a log, with offsets and first message time."""
     return merge_rounds(assign_rounds(decode_updates(log), size=size))
 
 
+def rounds_of_checked(checked: DataFrame, size: int = ROUND_SIZE) -> DataFrame:
+    """All closed rounds of an already validated log."""
+    return merge_rounds(assign_rounds(valid_of(checked), size=size))
+
+
+def _rounds(spark, data_dir):
+    return rounds_of_checked(_checked(spark, data_dir))
+
+
 def history_shape(rounds: DataFrame) -> DataFrame:
     """The four history fields per topic and round."""
     return rounds.select(*HISTORY_COLUMNS)
@@ -58,32 +84,36 @@ def write_rejects(log: DataFrame, path: str) -> None:
 
 def run_decode_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid messages as typed updates."""
-    return decode_updates(_log(spark, data_dir))
+    return valid_of(_checked(spark, data_dir))
 
 
 def run_rejected_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invalid messages with their first reason, written to the rejects table."""
-    log = _log(spark, data_dir)
     path = output_dir(spark, data_dir, "rejected_updates")
-    write_rejects(log, path)
+    rejects_of(_checked(spark, data_dir)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
 def update_receipts(log: DataFrame) -> DataFrame:
     """Node and accuracy label of every valid message."""
-    return decode_updates(log).select(
+    return receipts_of(decode_updates(log))
+
+
+def receipts_of(valid: DataFrame) -> DataFrame:
+    """Node and accuracy label of every valid typed update."""
+    return valid.select(
         "topic", "msg_offset", "node_id", "accuracy", format_percent(F.col("accuracy")).alias("accuracy_pct")
     )
 
 
 def run_update_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Acknowledge every valid update with its accuracy as a percentage."""
-    return update_receipts(_log(spark, data_dir))
+    return receipts_of(valid_of(_checked(spark, data_dir)))
 
 
 def run_encode_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Re-serialise valid updates and write them to an offline topic folder."""
-    encoded = decode_updates(_log(spark, data_dir)).select(
+    encoded = valid_of(_checked(spark, data_dir)).select(
         "topic", "msg_offset", "msg_ts_ms", encode_update().alias("value")
     )
     path = output_dir(spark, data_dir, "encoded_topic")
@@ -91,10 +121,10 @@ def run_encode_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path).select("topic", "msg_offset", "value")
 
 
-def scaled_updates(log: DataFrame, n_weights: int = 6) -> DataFrame:
+def scaled_updates(valid: DataFrame, n_weights: int = 6) -> DataFrame:
     """Each valid update's parameters multiplied by its sample count."""
     n = F.col("num_samples").cast("double")
-    return decode_updates(log).select(
+    return valid.select(
         "topic",
         "msg_offset",
         F.array(*[F.col("weights")[j] * n for j in range(n_weights)]).alias("scaled_weights"),
@@ -106,46 +136,46 @@ def scaled_updates(log: DataFrame, n_weights: int = 6) -> DataFrame:
 
 def run_scaled_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-message products of parameters and sample count."""
-    return scaled_updates(_log(spark, data_dir))
+    return scaled_updates(valid_of(_checked(spark, data_dir)))
 
 
 def run_count_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Round and slot of every valid message; null round while pending."""
-    assigned = assign_rounds(decode_updates(_log(spark, data_dir)))
+    assigned = assign_rounds(valid_of(_checked(spark, data_dir)))
     return assigned.select("topic", "msg_offset", "node_id", "slot", "round")
 
 
 def run_pending_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid message still waiting for a partner, per topic."""
-    assigned = assign_rounds(decode_updates(_log(spark, data_dir)))
+    assigned = assign_rounds(valid_of(_checked(spark, data_dir)))
     return assigned.where(F.col("round").isNull()).select("topic", "msg_offset", "msg_ts_ms", "node_id")
 
 
 def run_federated_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge rounds, quarantine invalid messages and append to the history."""
-    log = _log(spark, data_dir)
-    write_rejects(log, output_dir(spark, data_dir, "rejected_updates"))
-    rounds = rounds_of(log).select(*ROUND_COLUMNS)
+    checked = _checked(spark, data_dir)
+    rejects_of(checked).write.mode("overwrite").parquet(output_dir(spark, data_dir, "rejected_updates"))
+    rounds = materialize(rounds_of_checked(checked).select(*ROUND_COLUMNS))
     append_new_rounds(rounds, output_dir(spark, data_dir, "history"))
     return rounds
 
 
 def run_append_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The durable history table after appending the log's closed rounds."""
-    rounds = rounds_of(_log(spark, data_dir)).select(*ROUND_COLUMNS)
+    rounds = _rounds(spark, data_dir).select(*ROUND_COLUMNS)
     return append_new_rounds(rounds, output_dir(spark, data_dir, "history"))
 
 
 def run_replay_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the history from the first offset, replacing any earlier one."""
     path = output_dir(spark, data_dir, "replayed_history")
-    history_shape(rounds_of(_log(spark, data_dir))).write.mode("overwrite").parquet(path)
+    history_shape(_rounds(spark, data_dir)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select(*HISTORY_COLUMNS)
 
 
 def run_round_participants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Participants of every round in arrival order, with their counts."""
-    rounds = rounds_of(_log(spark, data_dir))
+    rounds = _rounds(spark, data_dir)
     return rounds.select(
         "topic",
         "round",
@@ -157,7 +187,7 @@ def run_round_participants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_round_close_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closing message time of every round; flags rounds closed by an older one."""
-    rounds = rounds_of(_log(spark, data_dir))
+    rounds = _rounds(spark, data_dir)
     return rounds.select(
         "topic",
         "round",
@@ -183,19 +213,18 @@ def round_intervals(rounds: DataFrame) -> DataFrame:
 
 def run_round_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Milliseconds between consecutive round closes per topic."""
-    return round_intervals(rounds_of(_log(spark, data_dir)))
+    return round_intervals(_rounds(spark, data_dir))
 
 
-def federation_summary(log: DataFrame) -> DataFrame:
-    """One status line per topic."""
-    checked = checked_updates(log)
+def federation_summary(checked: DataFrame) -> DataFrame:
+    """One status line per topic of a validated log."""
     per_topic = checked.groupBy("topic").agg(
         F.count(F.lit(1)).alias("messages"),
         F.sum(F.col("reason").isNull().cast("long")).alias("valid"),
         F.min("msg_ts_ms").alias("first_ts"),
         F.max("msg_ts_ms").alias("last_ts"),
     )
-    latest = rounds_of(log).groupBy("topic").agg(
+    latest = rounds_of_checked(checked).groupBy("topic").agg(
         F.max("round").alias("latest_round"), F.max_by("accuracy", "round").alias("latest_accuracy")
     )
     valid = F.coalesce(F.col("valid"), F.lit(0)).cast("long")
@@ -215,12 +244,12 @@ def federation_summary(log: DataFrame) -> DataFrame:
 
 def run_federation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages, validity, rounds and latest accuracy per topic."""
-    return federation_summary(_log(spark, data_dir))
+    return federation_summary(_checked(spark, data_dir))
 
 
 def run_round_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each round's averaged model, one row per parameter."""
-    rounds = rounds_of(_log(spark, data_dir))
+    rounds = _rounds(spark, data_dir)
     names = F.array(*[F.lit(f) for f in FEATURES + ("intercept",)])
     return rounds.select(
         "topic", "round", F.posexplode(F.concat("weights", F.array("intercept"))).alias("position", "value")
@@ -254,7 +283,7 @@ def run_history_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     Documents are written with dynamic partition overwrite: each topic's
     folder is swapped in at commit, so a reader never sees half a document.
     """
-    docs = history_documents(rounds_of(_log(spark, data_dir)))
+    docs = history_documents(_rounds(spark, data_dir))
     path = output_dir(spark, data_dir, "history_json")
     (
         docs.select("topic", "content")
@@ -285,12 +314,12 @@ def rounds_by_day(rounds: DataFrame) -> DataFrame:
 
 def run_rounds_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily rounds and accuracy per topic."""
-    return rounds_by_day(rounds_of(_log(spark, data_dir)))
+    return rounds_by_day(_rounds(spark, data_dir))
 
 
 def run_self_paired_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rounds whose two slots hold the same node_id."""
-    rounds = rounds_of(_log(spark, data_dir))
+    rounds = _rounds(spark, data_dir)
     nodes = F.col("participating_nodes")
     return rounds.where(nodes[0] == nodes[1]).select("topic", "round", nodes[0].alias("node_id"))
 
@@ -325,9 +354,10 @@ def run_out_of_order_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return out_of_order(_log(spark, data_dir))
 
 
-def node_participation(log: DataFrame) -> DataFrame:
-    """Updates, slots, pending, samples and weighted accuracy per topic and node."""
-    assigned = assign_rounds(decode_updates(log))
+def node_participation(checked: DataFrame) -> DataFrame:
+    """Updates, slots, pending, samples and weighted accuracy per topic and
+    node of a validated log."""
+    assigned = assign_rounds(valid_of(checked))
     n = F.col("num_samples")
     agg = assigned.groupBy("topic", "node_id").agg(
         F.count(F.lit(1)).alias("updates"),
@@ -349,7 +379,7 @@ def node_participation(log: DataFrame) -> DataFrame:
 
 def run_node_participation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Participation of every node per topic."""
-    return node_participation(_log(spark, data_dir))
+    return node_participation(_checked(spark, data_dir))
 
 
 def accuracy_quantiles(rounds: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -367,7 +397,7 @@ def accuracy_quantiles(rounds: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 def run_approx_accuracy_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and p90 of round accuracy per topic."""
-    return accuracy_quantiles(rounds_of(_log(spark, data_dir)))
+    return accuracy_quantiles(_rounds(spark, data_dir))
 
 
 # Reference SQL (DuckDB).  Validation is restated with DuckDB's JSON

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fedledger.operators.cleaning import (
@@ -23,8 +23,17 @@ from fedledger.operators.cleaning import (
     require_label,
 )
 from fedledger.operators.encoding import encode_types, type_code_table
-from fedledger.operators.positions import DEFAULT_BUCKET_ROWS
-from fedledger.operators.shards import approx_shards, equal_shards, shard_sizes, shuffle_positions
+from fedledger.operators.shards import (
+    approx_shards,
+    bucket_bits_for,
+    bucket_offsets,
+    node_label,
+    rank_in_buckets,
+    shard_of_position,
+    shard_sizes,
+    shuffle_positions,
+    with_shuffle_key,
+)
 from fedledger.schema import DEFAULT_SEED, DEFAULT_SHARDS, FEATURES, LABEL, MODEL_COLUMNS, node_name
 from fedledger.session import output_dir, read_table, run_folder
 
@@ -38,17 +47,40 @@ def prepare_shards(
     seed: int = DEFAULT_SEED,
     k: int = DEFAULT_SHARDS,
     key_cols=("txn_id",),
-    bucket_rows: int = DEFAULT_BUCKET_ROWS,
+    bucket_bits: int = 0,
 ) -> DataFrame:
-    """Shard rows: node_id, the key columns and the model columns, type encoded."""
+    """Shard rows: node_id, the key columns and the model columns, type encoded.
+
+    Two passes over the kept rows.  The first is one small aggregate per
+    (hash bucket, type text), which gives both the bucket offsets and the
+    type code table; the second ranks rows inside their bucket.
+    """
     require_label(transfers)
     kept = kept_rows(transfers)
     keys = [c for c in key_cols if c in kept.columns]
     model = kept.select(*keys, *[c for c in MODEL_COLUMNS if c in kept.columns])
-    sharded = equal_shards(model, model.columns, seed=seed, k=k, bucket_rows=bucket_rows)
-    if "transactionType" in model.columns:
-        sharded = encode_types(sharded, type_code_table(kept))
-    return sharded.select("node_id", *model.columns)
+    return shard_and_encode(model, seed=seed, k=k, bucket_bits=bucket_bits)
+
+
+def shard_and_encode(model: DataFrame, seed: int = DEFAULT_SEED, k: int = DEFAULT_SHARDS, bucket_bits: int = 0) -> DataFrame:
+    """Cut kept rows (key columns, then model columns with the type as text)
+    into ``k`` equal shards of a seeded permutation and encode the type."""
+    content = model.columns
+    typed = "transactionType" in content
+    keyed = with_shuffle_key(model, content, seed, bucket_bits)
+    summary = keyed.groupBy("_b", *(["transactionType"] if typed else [])).agg(F.count(F.lit(1)).alias("_c"))
+    offsets = bucket_offsets(summary.groupBy("_b").agg(F.sum("_c").alias("_c")))
+    ranked = rank_in_buckets(keyed, content).join(offsets, "_b")
+    shard = shard_of_position(F.col("_base") + F.col("_local"), F.col("_total"), k)
+    sharded = ranked.withColumn("node_id", node_label(shard))
+    if typed:
+        vocab = summary.select(F.col("transactionType").alias("_type_text")).distinct()
+        order = Window.orderBy("_type_text")
+        codes = vocab.select("_type_text", (F.row_number().over(order) - 1).cast("int").alias("_code"))
+        sharded = sharded.join(codes, sharded["transactionType"] == codes["_type_text"]).withColumn(
+            "transactionType", F.col("_code")
+        )
+    return sharded.select("node_id", *content)
 
 
 def write_shards(shards: DataFrame, path: str) -> None:
@@ -86,7 +118,8 @@ def write_prepared(
     """
     transfers = read_table(spark, data_dir, "transfers")
     require_label(transfers)
-    write_shards(prepare_shards(transfers, seed=seed, k=k), path)
+    bits = bucket_bits_for(transfers.count())  # answered from parquet footers
+    write_shards(prepare_shards(transfers, seed=seed, k=k, bucket_bits=bits), path)
     shards = read_shards(spark, path)
     for r in shard_stats_of(shards, k).orderBy("node_id").collect():
         log.info("%s: %d rows, %d frauds", r.node_id, r.rows, r.frauds)
@@ -139,8 +172,10 @@ def run_transaction_type_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_shuffle_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position of every kept row in the seed-42 permutation."""
-    kept = kept_rows(_transfers(spark, data_dir)).select("txn_id", *MODEL_COLUMNS)
-    return shuffle_positions(kept, kept.columns, seed=DEFAULT_SEED).select("txn_id", "position")
+    transfers = _transfers(spark, data_dir)
+    kept = kept_rows(transfers).select("txn_id", *MODEL_COLUMNS)
+    bits = bucket_bits_for(transfers.count())
+    return shuffle_positions(kept, kept.columns, seed=DEFAULT_SEED, bucket_bits=bits).select("txn_id", "position")
 
 
 def run_shard_sizes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,6 +34,13 @@ def work_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its
+    lineage, for results that several later branches read."""
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def output_dir(spark: SparkSession, data_dir: str, name: str) -> str:
     """Folder for one job's output on one input folder, under the work folder."""
     tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]

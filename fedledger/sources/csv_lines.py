@@ -59,6 +59,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
 
 
 def _parse(cell: Column, kind: str) -> Column:
+    """Typed value of a raw cell, null when it does not parse."""
     if kind == "double":
         return F.when(cell.rlike(_DOUBLE), cell.try_cast("double"))
     if kind == "int":
@@ -72,40 +73,78 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Columns: file_name, line_no, the eleven typed columns, ``has_<col>`` flags
     telling which columns the file declares, ``label_text`` (the raw label
     cell) and ``reason`` (null when the line is accepted, else
-    'field_count' or 'bad_value').
+    'field_count' or 'bad_value').  Each step is its own projection over the
+    previous one's columns, so no cell expression is repeated.
     """
     heads = file_headers(lines)
     data = lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
-    joined = data.join(heads, "file_name")
-    fields = F.split(F.col("line"), ",", -1)
-    width_ok = F.size(fields) == F.col("n_fields")
-    cols, bad, flags = [], [], []
-    for c, kind in CSV_COLUMNS:
-        ix = F.col(f"_ix_{c}")
-        cell = F.when(width_ok & (ix > 0), F.element_at(fields, F.greatest(ix, F.lit(1))))
-        raw = F.when(~cell.isin(*MISSING_TOKENS), cell)
-        value = _parse(raw, kind)
-        cols.append(value.alias(c))
-        bad.append(raw.isNotNull() & value.isNull())
-        flags.append((ix > 0).alias(f"has_{c}"))
-        if c == LABEL:
-            label_text = raw.alias("label_text")
+    split = data.join(heads, "file_name").select(
+        "file_name",
+        "line_no",
+        (F.size(F.split(F.col("line"), ",", -1)) == F.col("n_fields")).alias("_width_ok"),
+        F.split(F.col("line"), ",", -1).alias("_fields"),
+        *[F.col(f"_ix_{c}") for c, _ in CSV_COLUMNS],
+    )
+    cells = split.select(
+        "file_name",
+        "line_no",
+        "_width_ok",
+        *[(F.col(f"_ix_{c}") > 0).alias(f"has_{c}") for c, _ in CSV_COLUMNS],
+        *[
+            F.when(F.col("_width_ok") & (F.col(f"_ix_{c}") > 0), F.element_at("_fields", F.greatest(F.col(f"_ix_{c}"), F.lit(1))))
+            .alias(f"_cell_{c}")
+            for c, _ in CSV_COLUMNS
+        ],
+    )
+    flags = [f"has_{c}" for c, _ in CSV_COLUMNS]
+    raws = cells.select(
+        "file_name",
+        "line_no",
+        "_width_ok",
+        *flags,
+        *[
+            F.when(~F.col(f"_cell_{c}").isin(*MISSING_TOKENS), F.col(f"_cell_{c}")).alias(f"_raw_{c}")
+            for c, _ in CSV_COLUMNS
+        ],
+    )
+    typed = raws.select(
+        "file_name",
+        "line_no",
+        "_width_ok",
+        *flags,
+        F.col(f"_raw_{LABEL}").alias("label_text"),
+        *[F.col(f"_raw_{c}") for c, k in CSV_COLUMNS if k != "string"],
+        *[_parse(F.col(f"_raw_{c}"), k).alias(c) for c, k in CSV_COLUMNS],
+    )
+    bad = [F.col(f"_raw_{c}").isNotNull() & F.col(c).isNull() for c, k in CSV_COLUMNS if k != "string"]
     any_bad = reduce(lambda a, b: a | b, bad)
-    reason = F.when(~width_ok, F.lit("field_count")).when(any_bad, F.lit("bad_value"))
-    return joined.select("file_name", "line_no", *cols, *flags, label_text, reason.alias("reason"))
+    reason = F.when(~F.col("_width_ok"), F.lit("field_count")).when(any_bad, F.lit("bad_value"))
+    return typed.select(
+        "file_name", "line_no", *[c for c, _ in CSV_COLUMNS], *flags, "label_text", reason.alias("reason")
+    )
 
 
 OUTPUT = ("file_name", "line_no") + tuple(c for c, _ in CSV_COLUMNS)
 
 
+def accepted_lines(parsed: DataFrame) -> DataFrame:
+    """Typed rows of the accepted lines of ``parse_lines``."""
+    return parsed.where(F.col("reason").isNull()).select(*OUTPUT)
+
+
+def rejected_lines(parsed: DataFrame) -> DataFrame:
+    """file_name, line_no, reason of the rejected lines of ``parse_lines``."""
+    return parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason")
+
+
 def scan_transfer_csv(lines: DataFrame) -> DataFrame:
     """Accepted data lines as typed transfer rows; absent columns are null."""
-    return parse_lines(lines).where(F.col("reason").isNull()).select(*OUTPUT)
+    return accepted_lines(parse_lines(lines))
 
 
 def csv_rejects(lines: DataFrame) -> DataFrame:
     """file_name, line_no, reason of every rejected data line."""
-    return parse_lines(lines).where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason")
+    return rejected_lines(parse_lines(lines))
 
 
 def csv_file_check(lines: DataFrame) -> DataFrame:
@@ -140,7 +179,12 @@ def unlabelled_files(lines: DataFrame) -> DataFrame:
 def kept_csv_rows(lines: DataFrame) -> DataFrame:
     """Accepted rows of labelled files with every declared column present and
     a label of 0 or 1."""
-    parsed = parse_lines(lines).where(F.col("reason").isNull() & F.col(f"has_{LABEL}"))
+    return kept_parsed_rows(parse_lines(lines))
+
+
+def kept_parsed_rows(parsed: DataFrame) -> DataFrame:
+    """``kept_csv_rows`` of lines already run through ``parse_lines``."""
+    parsed = parsed.where(F.col("reason").isNull() & F.col(f"has_{LABEL}"))
     complete = reduce(
         lambda a, b: a & b,
         [~F.col(f"has_{c}") | (F.col(c).isNotNull() & (~F.isnan(F.col(c)) if k == "double" else F.lit(True)))

@@ -17,14 +17,14 @@ def _sizes(df):
 @pytest.mark.parametrize("n,expected", [(10, [4, 3, 3]), (11, [4, 4, 3]), (2, [1, 1, 0])])
 def test_equal_split_sizes(spark, n, expected):
     df = spark.range(n).select(F.col("id").alias("txn_id"), (F.col("id") * 7).alias("v"))
-    sizes = _sizes(equal_shards(df, ["txn_id", "v"], seed=42, k=3, bucket_rows=3))
+    sizes = _sizes(equal_shards(df, ["txn_id", "v"], seed=42, k=3, bucket_bits=2))
     assert [sizes.get(f"Agency_{i}", 0) for i in (1, 2, 3)] == expected
 
 
 def test_positions_ignore_partitioning(spark):
     df = spark.range(5000).select(F.col("id").alias("txn_id"), (F.col("id") % 13).alias("v"))
-    one = shuffle_positions(df.coalesce(1), ["txn_id", "v"], bucket_rows=700)
-    seven = shuffle_positions(df.repartition(7), ["txn_id", "v"], bucket_rows=700)
+    one = shuffle_positions(df.coalesce(1), ["txn_id", "v"], bucket_bits=3)
+    seven = shuffle_positions(df.repartition(7), ["txn_id", "v"], bucket_bits=3)
     a = {r.txn_id: r.position for r in one.collect()}
     b = {r.txn_id: r.position for r in seven.collect()}
     assert a == b
@@ -69,8 +69,8 @@ def test_prepared_shards_are_exact_disjoint_and_complete(spark, sf_small):
     assert got == want
     stats = {x.node_id: (x.rows, x.frauds) for x in prepare.run_shard_stats(spark, sf_small).collect()}
     assert sum(v[1] for v in stats.values()) == kept.where("isFraud = 1").count()
-    # Same seed, same rows: the same shards.
-    again = prepare.prepare_shards(transfers.repartition(5))
+    # Same seed, same rows: the same shards, whatever the partitioning or bucketing.
+    again = prepare.prepare_shards(transfers.repartition(5), bucket_bits=4)
     first = {(x.txn_id, x.node_id) for x in shards.select("txn_id", "node_id").collect()}
     assert {(x.txn_id, x.node_id) for x in again.select("txn_id", "node_id").collect()} == first
 
