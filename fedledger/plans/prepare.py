@@ -35,7 +35,7 @@ from fedledger.operators.shards import (
     with_shuffle_key,
 )
 from fedledger.schema import DEFAULT_SEED, DEFAULT_SHARDS, FEATURES, LABEL, MODEL_COLUMNS, node_name
-from fedledger.session import output_dir, read_table, run_folder
+from fedledger.session import materialize, output_dir, read_table, run_folder
 
 log = logging.getLogger(__name__)
 
@@ -53,7 +53,8 @@ def prepare_shards(
 
     Two passes over the kept rows.  The first is one small aggregate per
     (hash bucket, type text), which gives both the bucket offsets and the
-    type code table; the second ranks rows inside their bucket.
+    type code table; the second ranks rows inside their bucket.  The first
+    pass runs when this is called; the second when the result is used.
     """
     require_label(transfers)
     kept = kept_rows(transfers)
@@ -68,7 +69,11 @@ def shard_and_encode(model: DataFrame, seed: int = DEFAULT_SEED, k: int = DEFAUL
     content = model.columns
     typed = "transactionType" in content
     keyed = with_shuffle_key(model, content, seed, bucket_bits)
-    summary = keyed.groupBy("_b", *(["transactionType"] if typed else [])).agg(F.count(F.lit(1)).alias("_c"))
+    # One row per (bucket, type): small, and read by both the offsets and
+    # the code table, so it is computed once instead of once per branch.
+    summary = materialize(
+        keyed.groupBy("_b", *(["transactionType"] if typed else [])).agg(F.count(F.lit(1)).alias("_c"))
+    )
     offsets = bucket_offsets(summary.groupBy("_b").agg(F.sum("_c").alias("_c")))
     ranked = rank_in_buckets(keyed, content).join(offsets, "_b")
     shard = shard_of_position(F.col("_base") + F.col("_local"), F.col("_total"), k)
