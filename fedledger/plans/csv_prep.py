@@ -8,7 +8,6 @@ with the reason, instead of being dropped silently.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fedledger.operators.shards import bucket_bits_for
 from fedledger.plans.prepare import shard_and_encode, shard_stats_of, write_shards
@@ -21,7 +20,6 @@ from fedledger.sources.csv_lines import (
     kept_parsed_rows,
     parse_lines,
     rejected_lines,
-    scan_transfer_csv,
     unlabelled_files,
 )
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fedledger.functions.format import format_percent
 from fedledger.functions.updates import encode_update
-from fedledger.operators.positions import prior_max
+from fedledger.operators.positions import ordered_positions, prior_max
 from fedledger.operators.rounds import HISTORY_COLUMNS, ROUND_COLUMNS, assign_rounds, merge_rounds
 from fedledger.schema import FEATURES, ROUND_SIZE
 from fedledger.session import materialize, output_dir, read_table
@@ -400,6 +400,71 @@ def run_approx_accuracy_quantiles(spark: SparkSession, data_dir: str) -> DataFra
     return accuracy_quantiles(_rounds(spark, data_dir))
 
 
+def model_drift(rounds: DataFrame, n_weights: int = 6) -> DataFrame:
+    """How far each round's averaged model moved from the previous round's.
+
+    One row per topic and round from 2 on: weight_shift, the Euclidean
+    distance between the two weight vectors; intercept_shift and
+    accuracy_change, the differences of intercept and accuracy.  A
+    federation whose shifts stop shrinking is not converging.  Rounds meet
+    their predecessor by an equi-join on (topic, round - 1), so no topic is
+    funnelled through one window partition.
+    """
+    prev = rounds.select(
+        "topic",
+        (F.col("round") + 1).alias("round"),
+        F.col("weights").alias("_pw"),
+        F.col("intercept").alias("_pb"),
+        F.col("accuracy").alias("_pa"),
+    )
+    joined = rounds.join(prev, ["topic", "round"])
+    squares = [(F.col("weights")[j] - F.col("_pw")[j]) * (F.col("weights")[j] - F.col("_pw")[j]) for j in range(n_weights)]
+    total = squares[0]
+    for sq in squares[1:]:
+        total = total + sq
+    return joined.select(
+        "topic",
+        "round",
+        F.sqrt(total).alias("weight_shift"),
+        (F.col("intercept") - F.col("_pb")).alias("intercept_shift"),
+        (F.col("accuracy") - F.col("_pa")).alias("accuracy_change"),
+    )
+
+
+def run_model_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movement of the averaged model between consecutive rounds per topic."""
+    return model_drift(_rounds(spark, data_dir))
+
+
+def node_accuracy_trend(valid: DataFrame) -> DataFrame:
+    """Each agency's reported accuracy against its own previous update.
+
+    One row per valid message: topic, node_id, msg_offset, update_no (1 for
+    the node's first update in the topic), accuracy, previous_accuracy (null
+    for the first) and change.  Updates are numbered per (topic, node) by the
+    bucketed ranking and meet their predecessor by an equi-join, so a node
+    that sends a large share of the traffic is still spread over many tasks.
+    """
+    ranked = ordered_positions(valid, "msg_offset", group_cols=["topic", "node_id"], position_col="_k")
+    prev = ranked.select(
+        "topic", "node_id", (F.col("_k") + 1).alias("_k"), F.col("accuracy").alias("previous_accuracy")
+    )
+    return ranked.join(prev, ["topic", "node_id", "_k"], "left").select(
+        "topic",
+        "node_id",
+        "msg_offset",
+        (F.col("_k") + 1).alias("update_no"),
+        "accuracy",
+        "previous_accuracy",
+        (F.col("accuracy") - F.col("previous_accuracy")).alias("change"),
+    )
+
+
+def run_node_accuracy_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reported accuracy of every agency update next to its previous one."""
+    return node_accuracy_trend(valid_of(_checked(spark, data_dir)))
+
+
 # Reference SQL (DuckDB).  Validation is restated with DuckDB's JSON
 # functions; DuckDB reads NaN and Infinity tokens as numbers, like Python.
 VALID_UPDATES_CTE = """
@@ -587,3 +652,21 @@ SELECT topic, node_id, CAST(count(*) AS BIGINT) AS updates,
        sum(CAST(num_samples AS DOUBLE) * accuracy) / CAST(sum(num_samples) AS DOUBLE) AS mean_accuracy
 FROM slotted GROUP BY topic, node_id
 """
+
+MODEL_DRIFT_SQL = VALID_UPDATES_CTE + """
+SELECT a.topic, a.round,
+       sqrt(list_sum(list_transform(range(1, 7), lambda j: (a.weights[j] - b.weights[j]) * (a.weights[j] - b.weights[j]))))
+         AS weight_shift,
+       a.intercept - b.intercept AS intercept_shift,
+       a.accuracy - b.accuracy AS accuracy_change
+FROM rounds a JOIN rounds b ON a.topic = b.topic AND a.round = b.round + 1
+"""
+
+NODE_ACCURACY_TREND_SQL = VALID_UPDATES_CTE + """
+SELECT topic, node_id, msg_offset,
+       row_number() OVER (PARTITION BY topic, node_id ORDER BY msg_offset) AS update_no,
+       accuracy,
+       lag(accuracy) OVER (PARTITION BY topic, node_id ORDER BY msg_offset) AS previous_accuracy,
+       accuracy - lag(accuracy) OVER (PARTITION BY topic, node_id ORDER BY msg_offset) AS change
+FROM valid
+"""
