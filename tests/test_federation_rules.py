@@ -138,9 +138,9 @@ def test_history_documents_edge_cases(spark):
     assert status["empty"] == (False, 0, "waiting") and status["order"] == (True, 7, "ready")
     from fedledger.sources.history import history_rows
 
-    latest = {r.path: r.round for r in report.latest_records(history_rows(df)).collect()}
+    latest = {r.path: r.round for r in report.latest_records(df).collect()}
     assert latest == {"mixed": 2, "order": 7}
-    recent = [r.round for r in report.recent_rounds(history_rows(df)).where("path = 'order'").orderBy("rank").collect()]
+    recent = [r.round for r in report.recent_rounds(df).where("path = 'order'").orderBy("rank").collect()]
     assert recent == [7, 6, 5, 4, 3]
     rep = {r.path: r for r in report.history_report(df).collect()}
     assert rep["order"].round_label == "#7" and rep["order"].accuracy_pct == "70.00%"
