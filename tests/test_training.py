@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fedledger.operators.logistic import fit_groups
+from fedledger.operators.logistic import fit_groups, margin_expr
 from fedledger.plans import end_to_end, prepare, training
 from fedledger.schema import FEATURES
 
@@ -112,6 +112,25 @@ def test_end_to_end_round_and_global_model(spark, sf_small):
     assert all(0 <= x.correct <= x.rows for x in scored.values())
 
 
+def test_global_model_matches_brute_force(spark, sf_small):
+    shards = prepare.run_prepare_shards(spark, sf_small)
+    updates = {r.node_id: r for r in training.node_updates(shards).collect()}
+    a, b = updates["Agency_1"], updates["Agency_2"]
+    n = a.num_samples + b.num_samples
+    w = (np.array(a.weights) * a.num_samples + np.array(b.weights) * b.num_samples) / n
+    c = (a.intercept * a.num_samples + b.intercept * b.num_samples) / n
+    pdf = shards.toPandas()
+    margin = pdf[list(FEATURES)].to_numpy(float) @ w + c
+    pdf["hit"] = ((margin > 0).astype(int) == pdf["isFraud"]).astype(int)
+    want = pdf.groupby("node_id")["hit"].agg(["count", "sum"])
+    scored = training.accuracy_by_node(
+        shards.withColumn("prediction", (margin_expr([F.lit(float(x)) for x in w], F.lit(float(c)), FEATURES) > 0).cast("int"))
+    )
+    for r in scored.collect():
+        assert r.rows == want.loc[r.node_id, "count"]
+        assert abs(r.correct - want.loc[r.node_id, "sum"]) <= 1
+
+
 def test_holdout_and_iterative(spark, sf_small):
     hold = training.run_holdout_accuracy(spark, sf_small).collect()
     assert len(hold) == 3 and all(0.0 <= h.holdout_accuracy <= 1.0 and h.holdout_rows > 0 for h in hold)
