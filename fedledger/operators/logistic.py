@@ -56,14 +56,45 @@ class GroupFit:
 
 
 def group_stats(df: DataFrame, group: str, features, label: str) -> DataFrame:
-    """Rows, positives, and feature means and spreads per group."""
+    """Rows, positives, feature means and spreads, and the (population)
+    covariances among features and with the label, per group.
+
+    The covariances give the exact gradient and Hessian at the starting
+    point, so the first Newton step costs no extra pass.  ``covar_pop``
+    merges partial results stably, so large feature values do not cancel.
+    """
+    y = F.col(label).cast("double")
+    xs = [F.col(f).cast("double") for f in features]
     aggs = [F.count(F.lit(1)).alias("n"), F.sum(F.col(label).cast("long")).alias("pos")]
-    for j, f in enumerate(features):
-        x = F.col(f).cast("double")
-        aggs += [F.avg(x).alias(f"mu{j}"), F.stddev_pop(x).alias(f"sd{j}")]
+    for j, x in enumerate(xs):
+        aggs += [F.avg(x).alias(f"mu{j}"), F.stddev_pop(x).alias(f"sd{j}"), F.covar_pop(y, x).alias(f"cy{j}")]
+        for i in range(j):
+            aggs.append(F.covar_pop(xs[i], x).alias(f"cv{i}_{j}"))
     return df.groupBy(group).agg(*aggs)
 
 
+def _start(d: dict, p: int, C: float) -> tuple:
+    """Loss, gradient and Hessian at the class log-odds start, from moments."""
+    n, pos = float(d["n"]), float(d["pos"])
+    rate = pos / n
+    sd = np.array([d[f"sd{j}"] or 0.0 for j in range(p)], dtype=float)
+    sd[~(sd > 0)] = 1.0
+    loss = -(pos * np.log(rate) + (n - pos) * np.log1p(-rate))
+    grad = np.zeros(p + 1)
+    grad[0] = n * rate - pos
+    grad[1:] = -n * np.array([d[f"cy{j}"] or 0.0 for j in range(p)]) / sd
+    # Standardised features have unit variance, or none when constant.
+    corr = np.diag([1.0 if (d[f"sd{j}"] or 0.0) > 0 else 0.0 for j in range(p)])
+    for j in range(p):
+        for i in range(j):
+            corr[i, j] = corr[j, i] = (d[f"cv{i}_{j}"] or 0.0) / (sd[i] * sd[j])
+    curv = rate * (1.0 - rate)
+    hess = np.zeros((p + 1, p + 1))
+    hess[0, 0] = n * curv
+    hess[1:, 1:] = n * curv * corr + np.diag(1.0 / (C * sd**2))
+    return loss, grad, hess
+
+
 def _q(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
@@ -174,7 +205,15 @@ def fit_groups(
         if warm_start is not None:
             w0, b0 = np.asarray(warm_start[0], dtype=float), float(warm_start[1])
             coef = np.concatenate([[b0 + float(np.dot(w0, mu))], w0 * sd])
-        states[d[group]] = GroupFit(n=n, positives=pos, mu=mu, sd=sd, coef=coef, trial=coef.copy())
+        state = GroupFit(n=n, positives=pos, mu=mu, sd=sd, coef=coef, trial=coef.copy())
+        if warm_start is None:
+            # The moments already give this point's loss, gradient and
+            # Hessian: take the first Newton step without a pass.
+            state.loss, state.grad, state.hess = _start(d, p, C)
+            state.direction = _newton_direction(state.hess, state.grad)
+            state.iterations = 1
+            state.trial = coef - state.direction
+        states[d[group]] = state
     active = dict(states)
     for _ in range(max_iter * 4):
         if not active:
