@@ -1,9 +1,10 @@
-"""The whole federation on raw transfers, and what the original never did.
+"""The whole federation on raw transfers, and what the averaged model does.
 
 ``end_to_end_federation`` runs prepare, local training and aggregation: the
 agencies' updates are offered in node order, so the first two sending nodes
 fill round 1 and the third waits.  ``global_model_accuracy`` scores that
-round's averaged model on every agency, and ``iterative_federated_training``
+round's averaged model on every agency (the merge itself only averages the
+agencies' own training accuracies), and ``iterative_federated_training``
 sends the global model back for further rounds of local training.
 """
 
