@@ -197,3 +197,21 @@ def test_approx_participants_exact_when_small(spark, sf_small):
         assert est[path].rounds == r.rounds and est[path].distinct_nodes == r.d
     assert est[None].distinct_nodes == everyone
     assert est[None].rounds == sum(r.rounds for r in exact.values())
+
+
+def test_history_table_replaces_and_ignores_versions(spark, tmp_path):
+    # Versions of two documents, made up for the test.
+    rec = '[{"round": 1, "accuracy": 0.5, "participating_nodes": ["a","b"], "timestamp": 1}]'
+    schema = "path string, written_at string, content string"
+
+    def docs(rows):
+        return spark.createDataFrame(rows, schema).withColumn("written_at", F.to_timestamp("written_at"))
+
+    table = report.HistoryTable(spark, str(tmp_path / "t"), buckets=4)
+    table.load(docs([("p", "2026-03-01 00:00:00", rec), ("q", "2026-03-01 00:00:00", rec)]))
+    assert sorted(r.path for r in table.rounds().collect()) == ["p", "q"]
+    table.load(docs([("p", "2026-03-02 00:00:00", "[]")]))
+    assert sorted(r.path for r in table.rounds().collect()) == ["q"]
+    table.load(docs([("p", "2026-03-01 00:00:00", rec)]))
+    assert sorted(r.path for r in table.rounds().collect()) == ["q"]
+    assert {r.path for r in table.versions().collect()} == {"p", "q"}
