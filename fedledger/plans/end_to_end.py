@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fedledger.functions.format import format_percent
-from fedledger.operators.logistic import fit_groups, margin_expr
+from fedledger.operators.logistic import fit_groups, group_stats, margin_expr
 from fedledger.operators.rounds import assign_rounds, merge_rounds
 from fedledger.plans.federation import append_new_rounds
 from fedledger.plans.prepare import prepared_shards
@@ -128,11 +128,14 @@ def run_iterative_federated_training(
     """
     shards = prepared_shards(spark, data_dir)
     data = shards.select("node_id", *FEATURES, LABEL)
+    stats = group_stats(data, "node_id", FEATURES, LABEL).collect()  # one row per agency, reused every round
     p = len(FEATURES)
     w, b = np.zeros(p), 0.0
     out = []
     for r in range(1, rounds + 1):
-        fits = fit_groups(spark, data, "node_id", FEATURES, LABEL, max_iter=local_steps, warm_start=(w, b))
+        fits = fit_groups(
+            spark, data, "node_id", FEATURES, LABEL, max_iter=local_steps, warm_start=(w, b), stats=stats
+        )
         total = sum(s.n for s in fits.values())
         if total == 0:
             break
@@ -144,11 +147,11 @@ def run_iterative_federated_training(
         y = F.col(LABEL).cast("double")
         sm = F.when(y == 1.0, margin).otherwise(-margin)
         loss = F.greatest(-sm, F.lit(0.0)) + F.log1p(F.exp(-F.abs(sm)))
-        stats = data.agg(
+        score = data.agg(
             F.avg(((margin > 0).cast("int") == F.col(LABEL)).cast("double")).alias("acc"),
             F.avg(loss).alias("loss"),
         ).first()
-        out.append((r, [float(v) for v in w], float(b), int(total), float(stats.acc), float(stats.loss)))
+        out.append((r, [float(v) for v in w], float(b), int(total), float(score.acc), float(score.loss)))
     return spark.createDataFrame(
         out,
         "round bigint, weights array<double>, intercept double, total_samples bigint, "

@@ -81,10 +81,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     split = data.join(heads, "file_name").select(
         "file_name",
         "line_no",
-        (F.size(F.split(F.col("line"), ",", -1)) == F.col("n_fields")).alias("_width_ok"),
+        "n_fields",
         F.split(F.col("line"), ",", -1).alias("_fields"),
         *[F.col(f"_ix_{c}") for c, _ in CSV_COLUMNS],
-    )
+    ).withColumn("_width_ok", F.size("_fields") == F.col("n_fields"))
     cells = split.select(
         "file_name",
         "line_no",
