@@ -176,7 +176,7 @@ def fit_groups(
     label: str,
     C: float = 1.0,
     max_iter: int = DEFAULT_MAX_ITER,
-    tol: float = 1e-10,
+    tol: float = 1e-13,
     stats: list | None = None,
     warm_start: tuple | None = None,
 ) -> dict:

@@ -57,8 +57,8 @@ def test_models_match_brute_force(spark, sf_small):
     for node, part in pdf.groupby("node_id"):
         w, b = _optimum(part[list(FEATURES)].to_numpy(float), part["isFraud"].to_numpy(float))
         got = models[node]
-        np.testing.assert_allclose(got.weights, w, rtol=1e-6, atol=1e-10)
-        assert got.intercept == pytest.approx(b, rel=1e-6)
+        np.testing.assert_allclose(got.weights, w, rtol=1e-9, atol=1e-12)
+        assert got.intercept == pytest.approx(b, rel=1e-9)
         assert got.rows == len(part)
 
 
