@@ -1,13 +1,14 @@
 """Round rules on small hand-made logs."""
 
 import json
+import math
 
 import pytest
 from pyspark.sql import functions as F
 
 from fedledger.operators.rounds import assign_rounds, merge_rounds
 from fedledger.plans import federation, report
-from fedledger.sources.history import scan_history_files
+from fedledger.sources.history import history_rows, scan_history_files
 
 
 def _msg(node, n=100, acc=0.5, w=1.0, b=0.0):
@@ -49,8 +50,6 @@ def test_rounds_pairs_self_pairing_and_closing_time(spark):
     assert first.timestamp == 4000 and first.first_ts == 5000
     assert first.accuracy == pytest.approx((100 * 0.5 + 300 * 0.75) / 400)
     assert rounds[("t", 2)].participating_nodes == ["Agency_2", "Agency_3"]
-    pending = federation.run_pending_updates.__wrapped__ if hasattr(federation.run_pending_updates, "__wrapped__") else None
-    assert pending is None
     assigned = assign_rounds(federation.decode_updates(_log(spark, rows)))
     waiting = {(r.topic, r.msg_offset) for r in assigned.where(F.col("round").isNull()).collect()}
     assert waiting == {("t", 50), ("u", 5)}
@@ -100,8 +99,6 @@ def test_history_json_export_round_trips(spark, sf_small):
 def test_quantiles_within_rank_bound(spark, sf_small):
     rounds = federation.rounds_of(spark.read.parquet(f"{sf_small}/update_log.parquet"))
     est = {r.topic: r for r in federation.run_approx_accuracy_quantiles(spark, sf_small).collect()}
-    import math
-
     for topic, r in est.items():
         acc = sorted(x.accuracy for x in rounds.where(F.col("topic") == topic).collect())
         n = len(acc)
@@ -136,8 +133,6 @@ def test_history_documents_edge_cases(spark):
     status = {r.path: (r.readable, r.rounds, r.status) for r in report.history_status(df).collect()}
     assert status["none"] == (True, 0, "waiting") and status["cut"] == (False, 0, "waiting")
     assert status["empty"] == (False, 0, "waiting") and status["order"] == (True, 7, "ready")
-    from fedledger.sources.history import history_rows
-
     latest = {r.path: r.round for r in report.latest_records(df).collect()}
     assert latest == {"mixed": 2, "order": 7}
     recent = [r.round for r in report.recent_rounds(df).where("path = 'order'").orderBy("rank").collect()]
@@ -176,18 +171,12 @@ def test_history_table_loads_in_batches(spark, sf_small, tmp_path):
     table.load(docs.where(F.col("path") > paths[0]))
     table.load(docs)
     result = table.load(docs)
-    want = report.history_rows(docs) if hasattr(report, "history_rows") else None
-    from fedledger.sources.history import history_rows
-
     want = history_rows(docs).select(*report.RECORD, "written_at")
     assert sorted(map(tuple, result.collect())) == sorted(map(tuple, want.collect()))
 
 
 def test_approx_participants_exact_when_small(spark, sf_small):
     est = {r.path: r for r in report.run_approx_history_participants(spark, sf_small).collect()}
-    rows = report.history_rows(spark.read.parquet(f"{sf_small}/history_files.parquet")) if hasattr(report, "history_rows") else None
-    from fedledger.sources.history import history_rows
-
     rows = history_rows(spark.read.parquet(f"{sf_small}/history_files.parquet"))
     exact = {r.path: r for r in rows.groupBy("path").agg(
         F.count(F.lit(1)).alias("rounds"),
