@@ -325,8 +325,25 @@ def run_self_paired_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_messages(log: DataFrame) -> DataFrame:
-    """Values delivered at two or more offsets of one topic."""
-    groups = log.where(F.col("value").isNotNull()).groupBy("topic", "value").agg(
+    """Values delivered at two or more offsets of one topic, compared byte
+    for byte.
+
+    Only a 96-bit fingerprint of every message is shuffled to find
+    candidates; full message bytes travel only for candidate messages, which
+    are then grouped by their exact value, so a fingerprint collision can
+    never merge different messages.
+    """
+    present = log.where(F.col("value").isNotNull()).select(
+        "topic",
+        "msg_offset",
+        "value",
+        F.xxhash64("value").alias("_h1"),
+        F.hash("value").alias("_h2"),
+    )
+    keys = ["topic", "_h1", "_h2"]
+    candidates = present.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select(*keys)
+    repeated = present.join(candidates, keys, "left_semi")
+    groups = repeated.groupBy("topic", "value").agg(
         F.min("msg_offset").alias("first_offset"),
         F.count(F.lit(1)).alias("copies"),
         F.sort_array(F.collect_list("msg_offset")).alias("offsets"),
