@@ -77,11 +77,6 @@ def append_new_rounds(rounds: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*ROUND_COLUMNS)
 
 
-def write_rejects(log: DataFrame, path: str) -> None:
-    """Replace the quarantine table of invalid messages."""
-    rejected_updates(log).write.mode("overwrite").parquet(path)
-
-
 def run_decode_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid messages as typed updates."""
     return valid_of(_checked(spark, data_dir))

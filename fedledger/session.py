@@ -55,8 +55,3 @@ def run_folder(spark: SparkSession, data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-
-
-def raw_row_count(spark: SparkSession, data_dir: str, name: str) -> int:
-    """Row count of a parquet table, answered from file footers."""
-    return read_table(spark, data_dir, name).count()
