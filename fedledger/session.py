@@ -42,8 +42,15 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def output_dir(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Folder for one job's output on one input folder, under the work folder."""
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    """Folder for one job's durable output on one input folder.
+
+    It lives under the work folder and is keyed by the input folder and the
+    library version, so reruns on the same input resume (append-only history,
+    stream checkpoints) while a new version starts from fresh state.
+    """
+    from fedledger import __version__
+
+    tag = hashlib.sha1(f"{os.path.abspath(data_dir)}|{__version__}".encode()).hexdigest()[:12]
     return f"{work_dir(spark)}/fedledger/{tag}/{name}"
 
 
