@@ -219,8 +219,12 @@ def federation_summary(checked: DataFrame) -> DataFrame:
         F.min("msg_ts_ms").alias("first_ts"),
         F.max("msg_ts_ms").alias("last_ts"),
     )
-    latest = rounds_of_checked(checked).groupBy("topic").agg(
-        F.max("round").alias("latest_round"), F.max_by("accuracy", "round").alias("latest_accuracy")
+    # Only each topic's last closed round is merged: its number is the valid
+    # count divided by the round size, so the other rounds never shuffle.
+    assigned = assign_rounds(valid_of(checked))
+    last = assigned.where(F.col("round") == F.floor(F.col("valid_in_group") / ROUND_SIZE))
+    latest = merge_rounds(last).select(
+        "topic", F.col("round").alias("latest_round"), F.col("accuracy").alias("latest_accuracy")
     )
     valid = F.coalesce(F.col("valid"), F.lit(0)).cast("long")
     return per_topic.join(latest, "topic", "left").select(
