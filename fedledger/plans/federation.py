@@ -18,7 +18,7 @@ from fedledger.operators.positions import ordered_positions, prior_max
 from fedledger.operators.rounds import HISTORY_COLUMNS, ROUND_COLUMNS, assign_rounds, merge_rounds
 from fedledger.schema import FEATURES, ROUND_SIZE
 from fedledger.session import materialize, output_dir, read_table
-from fedledger.sources.update_log import DECODED, checked_updates, decode_updates, rejected_updates
+from fedledger.sources.update_log import DECODED, checked_updates, decode_updates
 
 
 def _log(spark, data_dir):
