@@ -114,10 +114,16 @@ def shard_stats_of(shards: DataFrame, k: int = DEFAULT_SHARDS) -> DataFrame:
 
 
 def write_prepared(
-    spark: SparkSession, data_dir: str, path: str, seed: int = DEFAULT_SEED, k: int = DEFAULT_SHARDS
+    spark: SparkSession,
+    data_dir: str,
+    path: str,
+    seed: int = DEFAULT_SEED,
+    k: int = DEFAULT_SHARDS,
+    report: bool = True,
 ) -> DataFrame:
     """Prepare ``data_dir``'s transfers, replace the shard table at ``path``,
-    report rows and frauds per shard, and return the written table.
+    report rows and frauds per shard (unless ``report`` is false), and return
+    the written table.
 
     Writing cuts the lineage: training passes read the table, not the shuffle.
     """
@@ -126,8 +132,9 @@ def write_prepared(
     bits = bucket_bits_for(transfers.count())  # answered from parquet footers
     write_shards(prepare_shards(transfers, seed=seed, k=k, bucket_bits=bits), path)
     shards = read_shards(spark, path)
-    for r in shard_stats_of(shards, k).orderBy("node_id").collect():
-        log.info("%s: %d rows, %d frauds", r.node_id, r.rows, r.frauds)
+    if report:
+        for r in shard_stats_of(shards, k).orderBy("node_id").collect():
+            log.info("%s: %d rows, %d frauds", r.node_id, r.rows, r.frauds)
     return shards
 
 
@@ -135,8 +142,10 @@ def prepared_shards(
     spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, k: int = DEFAULT_SHARDS
 ) -> DataFrame:
     """A freshly written shard table in a folder of this run's own, so that a
-    later preparation never replaces files an earlier DataFrame still reads."""
-    return write_prepared(spark, data_dir, run_folder(spark, data_dir, f"runs/shards_s{seed}_k{k}"), seed, k)
+    later preparation never replaces files an earlier DataFrame still reads.
+    Jobs that train on it report what they need themselves."""
+    folder = run_folder(spark, data_dir, f"runs/shards_s{seed}_k{k}")
+    return write_prepared(spark, data_dir, folder, seed, k, report=False)
 
 
 def _transfers(spark, data_dir):
