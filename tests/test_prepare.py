@@ -90,3 +90,14 @@ def test_csv_shards(spark, odd_dir):
     sizes = _sizes(shards)
     assert sorted(sizes.values(), reverse=True) == [q + (1 if i < r else 0) for i in range(3)]
     assert shards.select("file_name", "line_no").distinct().count() == n
+
+
+def test_approx_shards_ignore_partitioning(spark, sf_small):
+    from fedledger.operators.shards import approx_shards
+
+    kept = kept_rows(spark.read.parquet(f"{sf_small}/transfers.parquet")).select("txn_id", *MODEL_COLUMNS)
+    a = approx_shards(kept.coalesce(1), kept.columns)
+    b = approx_shards(kept.repartition(7, "amount"), kept.columns)
+    assert sorted(map(tuple, a.select("txn_id", "node_id").collect())) == sorted(
+        map(tuple, b.select("txn_id", "node_id").collect())
+    )
