@@ -1,0 +1,23 @@
+"""Make this library importable in the Python workers of a session."""
+
+from __future__ import annotations
+
+import os
+import shutil
+import tempfile
+
+from pyspark.sql import SparkSession
+
+import fedledger
+
+_shipped: set[str] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Send the package to all executors, once per application."""
+    application = spark.sparkContext.applicationId
+    if application not in _shipped:
+        package = os.path.dirname(os.path.abspath(fedledger.__file__))
+        target = os.path.join(tempfile.mkdtemp(prefix="fedledger-package-"), "fedledger_package")
+        spark.sparkContext.addPyFile(shutil.make_archive(target, "zip", os.path.dirname(package), "fedledger"))
+        _shipped.add(application)
