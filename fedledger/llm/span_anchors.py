@@ -1,0 +1,81 @@
+"""Cut texts into overlapping spans whose bounds depend only on the text inside.
+
+A window of ``width`` bytes is owned by the position in it whose next
+``seed_bytes`` bytes have the least hash, leftmost first.  Equal windows are
+therefore owned at the same offset wherever they stand, and the windows that
+one position owns start next to each other.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+_AT_BITS = 24
+_BLOCK = 1 << 22
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+#: Random values for each byte, fixed so that all tasks agree.
+_BYTE_VALUES = np.random.default_rng(20260301).integers(0, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
+
+
+def _powers(count: int, factor: int) -> np.ndarray:
+    out = np.full(count, factor, dtype=np.uint64)
+    out[0] = 1
+    return np.multiply.accumulate(out)
+
+
+_INVERSE = pow(int(_FACTOR), -1, 1 << 64)
+_UP, _DOWN = _powers(1 << 12, int(_FACTOR)), _powers(1 << 12, _INVERSE)
+
+
+def _seed_hashes(data: np.ndarray, seed_bytes: int) -> np.ndarray:
+    """A hash of the ``seed_bytes`` bytes from each position on."""
+    out = _BYTE_VALUES[data]
+    size, reach = len(out), 1
+    total, covered, result = out, 1, None
+    factor = int(_FACTOR)
+    # Double the hashed length, and add the lengths that make up seed_bytes.
+    while covered <= seed_bytes:
+        if seed_bytes & covered:
+            if result is None:
+                result, reach = total, covered
+            else:
+                n = size - reach - covered + 1
+                result = result[:n] * np.uint64(pow(factor, covered, 1 << 64)) + total[reach : reach + n]
+                reach += covered
+        if covered * 2 <= seed_bytes:
+            n = size - 2 * covered + 1
+            total = total[:n] * np.uint64(pow(factor, covered, 1 << 64)) + total[covered : covered + n]
+        covered *= 2
+    result = result ^ (result >> np.uint64(29))
+    result *= _FACTOR
+    return result ^ (result >> np.uint64(32))
+
+
+def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
+    covered = 1
+    while covered * 2 <= width:
+        values = np.minimum(values[:-covered], values[covered:])
+        covered *= 2
+    rest = width - covered
+    return np.minimum(values[: len(values) - rest], values[rest:]) if rest else values
+
+
+def owned_windows(data: np.ndarray, width: int, seed_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Owning positions of all windows of ``data``, with the first and last
+    start of the windows that each owns."""
+    owners, firsts, lasts = [], [], []
+    low = np.uint64((1 << _AT_BITS) - 1)
+    for begin in range(0, max(0, len(data) - width + 1), _BLOCK):
+        block = data[begin : begin + _BLOCK + width - 1]
+        hashes = _seed_hashes(block, seed_bytes)
+        marked = (hashes & ~low) | np.arange(len(hashes), dtype=np.uint64)
+        owner = (_sliding_least(marked, width - seed_bytes + 1) & low).astype(np.int64)
+        change = np.flatnonzero(np.diff(owner)) + 1
+        first = np.concatenate([[0], change])
+        owners.append(owner[first] + begin)
+        firsts.append(first + begin)
+        lasts.append(np.concatenate([change, [len(owner)]]) - 1 + begin)
+    if not owners:
+        none = np.zeros(0, dtype=np.int64)
+        return none, none, none
+    return np.concatenate(owners), np.concatenate(firsts), np.concatenate(lasts)
