@@ -148,11 +148,12 @@ class BytePairEncoder:
                 done.update((p, ids[a:b]) for p, a, b in zip(part, [0, *ends], ends))
         return done
 
-    def encode_strings(self, strings: list[str]) -> list[bytes]:
-        """Ids of each string, its pieces merged separately."""
-        split = [[p.encode("utf-8") for p in self._split.findall(s)] for s in strings]
-        ids = self.encode_pieces(list({p for pieces in split for p in pieces}))
-        return [b"".join(map(ids.__getitem__, pieces)) for pieces in split]
+    def encode_words(self, lead: str, words: list[str]) -> list[bytes]:
+        """Ids of each word with ``lead`` before it, its pieces merged separately."""
+        plain = {w: (lead + w).encode("utf-8") for w in words if w.isalpha()}  # one piece each
+        split = {w: [p.encode("utf-8") for p in self._split.findall(lead + w)] for w in words if w not in plain}
+        ids = self.encode_pieces(list({*plain.values(), *(p for pieces in split.values() for p in pieces)}))
+        return [ids[plain[w]] if w in plain else b"".join(map(ids.__getitem__, split[w])) for w in words]
 
     def decode(self, ids: list[int]) -> bytes:
         """The bytes that the ids stand for."""
@@ -179,7 +180,7 @@ class BytePairCodec:
         def encoder() -> tuple[BytePairEncoder, WordCache]:
             if key not in _ENCODERS:
                 own = BytePairEncoder(parse_ranks(shared.value), pattern)
-                _ENCODERS[key] = own, WordCache(own.encode_strings)
+                _ENCODERS[key] = own, WordCache(own.encode_words)
             return _ENCODERS[key]
 
         @F.arrow_udf("array<int>")
@@ -190,7 +191,13 @@ class BytePairCodec:
         def decode(ids: pa.Array) -> pa.Array:
             return pa.array([encoder()[0].decode(x.values.to_pylist()) if x.is_valid else None for x in ids], pa.binary())
 
-        self._encode, self._decode = encode, decode
+        @F.arrow_udf("ids array<int>, decoded binary")
+        def round_trip(texts: pa.Array) -> pa.Array:
+            own, cache = encoder()
+            ids = cache.encode_array(texts)
+            return pa.StructArray.from_arrays([ids, pa.array([own.decode(x.values.to_pylist()) for x in ids], pa.binary())], ["ids", "decoded"])
+
+        self._encode, self._decode, self._round_trip = encode, decode, round_trip
 
     def encode(self, text: Column | str) -> Column:
         """Token ids of a text; a null or empty text has none."""
@@ -200,6 +207,10 @@ class BytePairCodec:
         """The UTF-8 bytes that an array of ids stands for; null for null."""
         return self._decode(ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """Struct of the ``ids`` of a text and the bytes ``decoded`` from them."""
+        return self._round_trip(text)
+
 
 def encode_round_trip(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     """Add ``ids`` and, decoded from them, ``decoded`` to rows with a ``text``.
@@ -207,8 +218,8 @@ def encode_round_trip(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     Every row is treated alone, so repeated rows and null keys are kept as they
     are.  Input columns named ``ids`` or ``decoded`` are replaced.
     """
-    encoded = docs.withColumn("ids", codec.encode("text"))
-    return encoded.withColumn("decoded", codec.decode("ids"))
+    kept = [docs[c] for c in docs.columns if c not in ("ids", "decoded")]
+    return docs.select(F.struct(*kept).alias("row"), codec.round_trip("text").alias("coded")).select("row.*", "coded.*")
 
 
 def run_encode_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ import hashlib
 import os
 import uuid
 import zlib
+from array import array
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -44,9 +45,9 @@ def library_encoder(spark: SparkSession, tokenizer_path: str, end_id: int):
             tokenizer = Tokenizer.from_buffer(shared.value)
             tokenizer.encode_special_tokens = True
 
-            def encode_new(words: list[str]) -> list[bytes]:
-                found = tokenizer.encode_batch_fast(words, add_special_tokens=False)
-                return [pa.array(x.ids, pa.int32()).buffers()[1].to_pybytes()[: 4 * len(x.ids)] if x.ids else b"" for x in found]
+            def encode_new(lead: str, words: list[str]) -> list[bytes]:
+                found = tokenizer.encode_batch_fast([lead + w for w in words], add_special_tokens=False)
+                return [array("i", x.ids).tobytes() for x in found]
 
             _CACHES[key] = WordCache(encode_new)
         return _CACHES[key]

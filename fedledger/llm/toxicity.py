@@ -13,6 +13,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -166,7 +167,20 @@ def document_frequencies(docs: DataFrame, terms: Iterable[str]) -> tuple[int, di
 
 
 def _wanted_terms(text: str, wanted: frozenset[str]) -> dict[str, int]:
-    return {t: n for t, n in terms_of(text).items() if t in wanted}
+    """Like ``terms_of``, for the wanted terms alone."""
+    words = Counter(_WORD.findall(text.lower()))
+    found = {w: words[w] for w in wanted & words.keys()}
+    for n in STEM_CHARS:
+        stems = {w[:n] for w in words}
+        for stem in stems & _stems(wanted, n):
+            if count := sum(c for w, c in words.items() if len(w) > n and w.startswith(stem)):
+                found[stem + "*"] = count
+    return found
+
+
+@lru_cache
+def _stems(wanted: frozenset[str], chars: int) -> frozenset[str]:
+    return frozenset(t[:-1] for t in wanted if t.endswith("*") and len(t) == chars + 1)
 
 
 def fit_examples(docs: DataFrame, labels: DataFrame, seed: int = 0) -> ExampleIndex:

@@ -15,8 +15,8 @@ from collections.abc import Callable, Iterable
 import numpy as np
 import pyarrow as pa
 
-#: Words kept per Python worker, about 100 MB; a full cache starts afresh.
-CACHE_WORDS = 400_000
+#: Words kept per Python worker, about 200 MB; a full cache starts afresh.
+CACHE_WORDS = 800_000
 #: Characters of text encoded between two deliveries to the output array.
 CHUNK_CHARS = 8_000_000
 
@@ -37,8 +37,9 @@ def words_of(text: str) -> list[str]:
 class WordCache:
     """Token ids of words, as little-endian 32-bit bytes."""
 
-    def __init__(self, encode_new: Callable[[list[str]], Iterable[bytes]]):
-        """``encode_new`` takes distinct strings and gives their ids in order."""
+    def __init__(self, encode_new: Callable[[str, list[str]], Iterable[bytes]]):
+        """``encode_new`` takes what stands before each of some distinct words,
+        and the words, and gives their ids in order."""
         self._encode_new = encode_new
         self._inner: dict[str, bytes] = {}
         self._first: dict[str, bytes] = {}
@@ -47,7 +48,7 @@ class WordCache:
         if len(known) + len(words) > CACHE_WORDS:
             known.clear()
         new = [w for w in words if w not in known]
-        known.update(zip(new, self._encode_new([lead + w for w in new])))
+        known.update(zip(new, self._encode_new(lead, new)))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
