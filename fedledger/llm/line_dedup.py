@@ -169,8 +169,8 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20
         .groupBy("doc_id").agg(F.collect_set("line_no").alias("gone"))
         .select(F.col("doc_id").alias("gone_from"), "gone")
     )
-    kept = F.filter(F.split("text", "\n"), lambda line, at: ~F.array_contains("gone", at))
-    text = F.when(F.isnull("gone"), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    kept = F.filter(F.split(docs["text"], "\n"), lambda line, at: ~F.array_contains(gone["gone"], at))
+    text = F.when(F.isnull(gone["gone"]), docs["text"]).otherwise(F.array_join(kept, "\n"))
     return docs.join(gone, docs["doc_id"].eqNullSafe(gone["gone_from"]), "left").select(
         *[text.alias(c) if c == "text" else docs[c] for c in docs.columns]
     )

@@ -16,6 +16,7 @@ from array import array
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 from tokenizers import Tokenizer
 
 from fedledger.llm.word_cache import WordCache
@@ -98,7 +99,7 @@ def with_starts(rows: DataFrame) -> DataFrame:
     )
 
 
-@F.arrow_udf("long")
+@F.arrow_udf(LongType())
 def ids_crc32(ids: pa.Array) -> pa.Array:
     """Unsigned CRC-32 of ids as little-endian unsigned 32-bit integers."""
     sums = (zlib.crc32(x.values.to_numpy(zero_copy_only=False).astype("<u4").tobytes()) if x.is_valid else None for x in ids)
