@@ -57,7 +57,7 @@ def merge_rounds(assigned: DataFrame, group_col: str = "topic", n_weights: int =
         assigned.where(F.col("round").isNotNull())
         .groupBy(group_col, "round")
         .agg(
-            F.sum("num_samples").alias("total_samples"),
+            F.sum(F.col("num_samples").cast("decimal(20,0)")).alias("total_samples"),
             *sums,
             F.sum(n * F.col("intercept")).alias("_b"),
             F.sum(n * F.col("accuracy")).alias("_a"),
@@ -75,7 +75,7 @@ def merge_rounds(assigned: DataFrame, group_col: str = "topic", n_weights: int =
         (F.col("_a") / total).alias("accuracy"),
         F.col("_slots.node_id").alias("participating_nodes"),
         F.col("timestamp").cast("long"),
-        F.col("total_samples").cast("long"),
+        F.col("total_samples").try_cast("long").alias("total_samples"),  # null beyond 64 bits
         F.array(*[F.col(f"_w{j}") / total for j in range(n_weights)]).alias("weights"),
         (F.col("_b") / total).alias("intercept"),
         F.col("open_offset").cast("long"),

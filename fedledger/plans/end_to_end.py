@@ -23,11 +23,6 @@ from fedledger.plans.training import accuracy_by_node, node_updates, publish_upd
 from fedledger.schema import FEATURES, LABEL
 from fedledger.session import output_dir
 
-ROUND_SCHEMA = (
-    "topic string, round bigint, accuracy double, participating_nodes array<string>, timestamp bigint, "
-    "total_samples bigint, weights array<double>, intercept double"
-)
-
 E2E_COLUMNS = (
     "round",
     "participating_nodes",
@@ -74,13 +69,9 @@ def run_end_to_end_federation(spark: SparkSession, data_dir: str) -> DataFrame:
     shards = prepared_shards(spark, data_dir)
     updates = node_updates(shards)
     topic_dir = output_dir(spark, data_dir, "e2e_topic")
-    spark.createDataFrame([], "topic string, msg_offset bigint, msg_ts_ms bigint, value binary").write.mode(
-        "overwrite"
-    ).parquet(topic_dir)
     publish_updates(updates, topic_dir)
     rounds = federate(updates).checkpoint()
     history = output_dir(spark, data_dir, "e2e_history")
-    spark.createDataFrame([], ROUND_SCHEMA).write.mode("overwrite").parquet(history)
     append_new_rounds(rounds.select(
         "topic", "round", "accuracy", "participating_nodes", "timestamp", "total_samples", "weights", "intercept"
     ), history)

@@ -17,7 +17,7 @@ from fedledger.functions.updates import encode_update
 from fedledger.operators.positions import ordered_positions, prior_max
 from fedledger.operators.rounds import HISTORY_COLUMNS, ROUND_COLUMNS, assign_rounds, merge_rounds
 from fedledger.schema import FEATURES, ROUND_SIZE
-from fedledger.session import materialize, output_dir, read_table
+from fedledger.session import materialize, output_dir, path_exists, read_table
 from fedledger.sources.update_log import DECODED, checked_updates, decode_updates
 
 
@@ -68,11 +68,10 @@ def append_new_rounds(rounds: DataFrame, path: str) -> DataFrame:
     nothing, and a longer log adds only the rounds its new messages closed.
     """
     spark = rounds.sparkSession
-    try:
+    fresh = rounds
+    if path_exists(spark, path):
         existing = spark.read.parquet(path).select("topic", "round")
         fresh = rounds.join(existing, ["topic", "round"], "left_anti")
-    except Exception:  # no history table yet
-        fresh = rounds
     fresh.select(*ROUND_COLUMNS).write.mode("append").parquet(path)
     return spark.read.parquet(path).select(*ROUND_COLUMNS)
 
@@ -163,8 +162,8 @@ def run_append_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_replay_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the history from the first offset, replacing any earlier one."""
-    path = output_dir(spark, data_dir, "replayed_history")
-    history_shape(_rounds(spark, data_dir)).write.mode("overwrite").parquet(path)
+    path = output_dir(spark, data_dir, "history")
+    _rounds(spark, data_dir).select(*ROUND_COLUMNS).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select(*HISTORY_COLUMNS)
 
 
@@ -299,14 +298,14 @@ def rounds_by_day(rounds: DataFrame) -> DataFrame:
     day = F.date_from_unix_date(F.floor(F.col("timestamp") / F.lit(86_400_000)).cast("int"))
     agg = rounds.groupBy("topic", day.alias("day")).agg(
         F.count(F.lit(1)).alias("rounds"),
-        F.sum("total_samples").alias("samples"),
+        F.sum(F.col("total_samples").cast("decimal(20,0)")).try_cast("long").alias("samples"),
         F.sum(F.col("total_samples").cast("double") * F.col("accuracy")).alias("_wa"),
     )
     return agg.select(
         "topic",
         "day",
         F.col("rounds").cast("long"),
-        F.col("samples").cast("long"),
+        F.col("samples").try_cast("long").alias("samples"),  # null beyond 64 bits
         (F.col("_wa") / F.col("samples").cast("double")).alias("accuracy"),
     )
 
@@ -379,7 +378,7 @@ def node_participation(checked: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("updates"),
         F.sum(F.col("round").isNotNull().cast("long")).alias("slots"),
         F.max(F.col("round").isNull().cast("int")).alias("pending"),
-        F.sum(n).alias("samples"),
+        F.sum(n.cast("decimal(20,0)")).alias("samples"),
         F.sum(n.cast("double") * F.col("accuracy")).alias("_wa"),
     )
     return agg.select(
@@ -388,7 +387,7 @@ def node_participation(checked: DataFrame) -> DataFrame:
         F.col("updates").cast("long"),
         F.col("slots").cast("long"),
         F.col("pending").cast("int"),
-        F.col("samples").cast("long"),
+        F.col("samples").try_cast("long").alias("samples"),  # null beyond 64 bits
         (F.col("_wa") / F.col("samples").cast("double")).alias("mean_accuracy"),
     )
 

@@ -41,6 +41,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there.  Storage that cannot be read is an
+    error, not an absent path."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def output_dir(spark: SparkSession, data_dir: str, name: str) -> str:
     """Folder for one job's durable output on one input folder.
 
