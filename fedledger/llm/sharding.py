@@ -19,7 +19,7 @@ from fedledger.session import read_table, work_dir
 
 _PARTITION_BIT = 33
 #: Rows that one task permutes in a shard, about.
-BUCKET_ROWS = 100_000
+BUCKET_ROWS = 10_000
 
 
 def communication_matrix(rows: list[int], shards: int, seed: int) -> np.ndarray:
@@ -68,7 +68,7 @@ def shuffle_into_shards(df: DataFrame, shards: int, seed: int = 0) -> DataFrame:
         df.select(F.struct(*[df[c] for c in df.columns if c not in ("shard", "slot")]).alias("row"))
         .sortWithinPartitions(F.rand(seed))
         .withColumn("at", F.monotonically_increasing_id())
-        .write.parquet(path)
+        .write.option("compression", "zstd").parquet(path)
     )
     staged = spark.read.parquet(path)
     part, place = F.shiftright("at", _PARTITION_BIT), F.col("at").bitwiseAND((1 << _PARTITION_BIT) - 1)
