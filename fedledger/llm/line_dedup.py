@@ -3,7 +3,9 @@
 Two lines within k edits share at least one of k + 1 segments, in nearly the
 same place.  Every distinct line is therefore entered in an index under its
 segments and length, and looked up by the few substrings that could match a
-segment of a line as long or slightly shorter.  Lines that meet there are
+segment of a line as long or slightly shorter.  Of the lines that meet there,
+only those with nearly equal letter counts form pairs, so that many variants of
+one line, which share most segments, do not pair up with each other.  Pairs are
 compared by a banded edit distance that holds all states in the bits of one
 integer.
 """
@@ -18,6 +20,10 @@ from fedledger.session import materialize, read_table
 #: Lines to compare, up to which their ids are sent to every task.
 BROADCAST_ROWS = 2_000_000
 
+#: Letters counted to tell lines apart before their texts are compared.  Lines
+#: without them (other scripts) are all compared.
+COUNTED_LETTERS = "abcdefghijklmnopqrstuvwxyz ,.01-"
+
 
 def lines_of(docs: DataFrame, min_chars: int) -> DataFrame:
     """``doc_id``, ``line_no`` (from 0), ``line`` and its hashes ``id`` and
@@ -58,6 +64,21 @@ def probe_keys(line: Column, max_edits: int) -> list[Column]:
     return keys
 
 
+def letter_counts(line: Column) -> Column:
+    """Counts of some letters, modulo 4, in two bits each.
+
+    Neighbouring counts differ in one bit, so an edit, which changes two counts
+    by one at most, changes at most two bits.
+    """
+    counts = F.lit(0).cast("long")
+    for place, letter in enumerate(COUNTED_LETTERS):
+        n = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(letter), F.lit("")))
+        n = n.cast("long")
+        counts = counts.bitwiseOR(F.shiftleft(n.bitwiseXOR(F.shiftright(n, 1)).bitwiseAND(1), 2 * place))
+        counts = counts.bitwiseOR(F.shiftleft(F.shiftright(n, 1).bitwiseAND(1), 2 * place + 1))
+    return counts
+
+
 def edit_distance(a: Column, b: Column, max_edits: int) -> Column:
     """Edit distance of two strings, or null beyond ``max_edits``.
 
@@ -117,17 +138,30 @@ def _with(value: Column, use) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
+def meeting_entries(lines: DataFrame, max_edits: int) -> DataFrame:
+    """Index entries and probes (``probe`` true) under a ``key`` where another line also stands."""
+    distinct = lines.select("line").distinct().withColumn("id", F.xxhash64("line"))
+    index = distinct.select("id", F.explode(F.array(*index_keys(F.col("line"), max_edits))).alias("key")).alias("index")
+    probes = distinct.select("id", F.explode(F.array(*probe_keys(F.col("line"), max_edits))).alias("key")).alias("probes")
+    meet = F.expr("index.key = probes.key and index.id <> probes.id")
+    found = index.join(probes, meet, "left_semi").withColumn("probe", F.lit(False))
+    return found.union(probes.join(index, meet, "left_semi").withColumn("probe", F.lit(True)))
+
+
 def close_lines(lines: DataFrame, max_edits: int) -> DataFrame:
     """Pairs ``a``, ``b`` of different lines within ``max_edits``, by id, with their ``edits``."""
-    distinct = lines.groupBy("line").agg(F.first("id").alias("id"))
-    index = distinct.select("id", F.explode(F.array(*index_keys(F.col("line"), max_edits))).alias("key"))
-    probes = distinct.select("id", F.explode(F.array(*probe_keys(F.col("line"), max_edits))).alias("key"))
-    met = index.withColumnRenamed("id", "a").join(probes.withColumnRenamed("id", "b"), "key").where("a <> b")
-    pairs = materialize(met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    ids = materialize(pairs.select("a").union(pairs.select("b")).distinct().toDF("id"))
+    entries = materialize(meeting_entries(lines, max_edits))
+    ids = materialize(entries.select("id").distinct())
     wanted = F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
-    texts = materialize(lines.select("id", "line").join(wanted, "id").distinct())
-    both = pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
+    texts = materialize(lines.select("id", "line").join(wanted, "id").distinct().withColumn("counts", letter_counts(F.col("line"))))
+    counted = entries.join(texts.select("id", "counts"), "id")
+    index = counted.where("not probe").select("key", F.col("id").alias("a"), F.col("counts").alias("counts_a"))
+    probes = counted.where("probe").select("key", F.col("id").alias("b"), F.col("counts").alias("counts_b"))
+    alike = F.bit_count(F.col("counts_a").bitwiseXOR(F.col("counts_b"))) <= 2 * max_edits
+    met = index.join(probes, "key").where((F.col("a") != F.col("b")) & alike)
+    pairs = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    text = texts.select("id", "line")
+    both = pairs.join(text.toDF("a", "line_a"), "a").join(text.toDF("b", "line_b"), "b")
     return both.withColumn("edits", edit_distance(F.col("line_a"), F.col("line_b"), max_edits)).where("edits is not null").select("a", "b", "edits")
 
 
