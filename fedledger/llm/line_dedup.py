@@ -4,8 +4,8 @@ Two lines within k edits share at least one of k + 1 segments, in nearly the
 same place.  Every distinct line is therefore entered in an index under its
 segments and length, and looked up by the few substrings that could match a
 segment of a line as long or slightly shorter.  Of the lines that meet there,
-only those with nearly equal letter counts form pairs, so that many variants of
-one line, which share most segments, do not pair up with each other.  Pairs are
+only those with nearly equal letter counts form pairs, so that of many variants of
+one line, which share most segments, few pair up with each other.  Pairs are
 compared by a banded edit distance that holds all states in the bits of one
 integer.
 """

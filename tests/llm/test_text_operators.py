@@ -67,6 +67,17 @@ def test_close_pairs_are_all_pairs_within_the_distance(spark):
     assert got == {(a, b) for a in prints for b in prints if a < b and (a ^ b).bit_count() <= 2}
 
 
+def test_an_edit_changes_at_most_two_bits_of_the_letter_counts(spark):
+    random.seed(5)
+    letters, rows = line_dedup.COUNTED_LETTERS + "é東Z", []
+    for _ in range(400):
+        text = "".join(random.choices(letters, k=random.randrange(1, 60)))
+        at = random.randrange(len(text))
+        rows.append((text, text[:at] + random.choice(["", *letters]) + text[at + random.randrange(2) :]))
+    bits = F.bit_count(line_dedup.letter_counts(F.col("a")).bitwiseXOR(line_dedup.letter_counts(F.col("b"))))
+    assert spark.createDataFrame(rows, "a string, b string").agg(F.max(bits)).first()[0] == 2
+
+
 def test_passages_match_a_scan_of_all_windows(spark, docs):
     items = [(1, " ".join(WORDS)), (2, "A"), (3, None), (4, ""), (None, "no id"), (5, " ".join(WORDS[::-1] + WORDS[:1]))]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
