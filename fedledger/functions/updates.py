@@ -29,8 +29,13 @@ REASONS = (
     "bad_samples",
 )
 
-# NaN / Infinity / -Infinity in value position (after '[', ':' or ',').
-_NON_FINITE_TOKEN = r"(?<lead>[\[:,]\s*)(?:NaN|-?Infinity)(?=\s*[,\]}])"
+# A NaN, Infinity or -Infinity token and what stands between it and the one
+# before, strings as wholes, so that text inside strings is never touched.  The
+# bound keeps the matcher's stack small; a message has far fewer parts.
+_NON_FINITE_TOKEN = (
+    r'\G(?<lead>(?:[^"NI-]++|"[^"\\]*+(?:\\.[^"\\]*+){0,1000}+"|-(?!Infinity)){0,1000}+)'
+    r"(?:NaN|-?Infinity)"
+)
 
 
 def parse_message(value: Column) -> Column:

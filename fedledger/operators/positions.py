@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fedledger.session import broadcast_if_small
+
 DEFAULT_BUCKET_ROWS = 1 << 21
 
 
@@ -35,7 +37,7 @@ def bucketize(df: DataFrame, order_col: str, groups, bucket_rows: int = DEFAULT_
     width = (F.col("_hi") - F.col("_lo")) + F.lit(1.0)
     raw = F.floor((key.cast("double") - F.col("_lo")) / width * F.col("_nb").cast("double"))
     return (
-        df.join(stats, list(groups))
+        df.join(broadcast_if_small(stats), list(groups))
         .withColumn("_b", F.least(F.greatest(raw, F.lit(0)), F.col("_nb") - 1).cast("long"))
         .drop("_lo", "_hi", "_nb")
     )

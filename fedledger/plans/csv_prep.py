@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fedledger.operators.shards import bucket_bits_for
-from fedledger.plans.prepare import shard_and_encode, shard_stats_of, write_shards
+from fedledger.plans.prepare import report_shards, shard_and_encode, write_shards
 from fedledger.schema import DEFAULT_SEED, DEFAULT_SHARDS, MODEL_COLUMNS
 from fedledger.session import materialize, output_dir, read_table
 from fedledger.sources.csv_lines import (
+    MISSING_TOKENS,
     accepted_lines,
     csv_file_check,
     csv_rejects,
@@ -70,7 +71,7 @@ def run_prepare_shards_from_csv(spark: SparkSession, data_dir: str) -> DataFrame
     bits = bucket_bits_for(lines.count())  # answered from parquet footers
     write_shards(prepare_shards_from_parsed(parsed, bucket_bits=bits), path)
     shards = spark.read.parquet(path).select(*CSV_SHARD_COLUMNS)
-    shard_stats_of(shards).collect()
+    report_shards(shards)
     return shards
 
 
@@ -78,9 +79,7 @@ def run_prepare_shards_from_csv(spark: SparkSession, data_dir: str) -> DataFrame
 
 # Reference SQL (DuckDB): the same parse written against the lines table.
 _CSV_TOKENS = ", ".join(
-    "'" + t + "'"
-    for t in ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
-              "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null")
+    f"'{t}'" for t in MISSING_TOKENS
 )
 _CSV_TYPES = (
     ("step", "int"), ("transactionType", "string"), ("amount", "double"), ("initiator", "string"),

@@ -17,8 +17,8 @@ from fedledger.functions.updates import encode_update
 from fedledger.operators.positions import ordered_positions, prior_max
 from fedledger.operators.rounds import HISTORY_COLUMNS, ROUND_COLUMNS, assign_rounds, merge_rounds
 from fedledger.schema import FEATURES, ROUND_SIZE
-from fedledger.session import materialize, output_dir, path_exists, read_table
-from fedledger.sources.update_log import DECODED, checked_updates, decode_updates
+from fedledger.session import broadcast_if_small, materialize, output_dir, path_exists, read_table
+from fedledger.sources.update_log import DECODED, checked_updates, decode_updates, rejected_updates
 
 
 def _log(spark, data_dir):
@@ -78,13 +78,13 @@ def append_new_rounds(rounds: DataFrame, path: str) -> DataFrame:
 
 def run_decode_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid messages as typed updates."""
-    return valid_of(_checked(spark, data_dir))
+    return decode_updates(_log(spark, data_dir))
 
 
 def run_rejected_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invalid messages with their first reason, written to the rejects table."""
     path = output_dir(spark, data_dir, "rejected_updates")
-    rejects_of(_checked(spark, data_dir)).write.mode("overwrite").parquet(path)
+    rejected_updates(_log(spark, data_dir)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -102,12 +102,12 @@ def receipts_of(valid: DataFrame) -> DataFrame:
 
 def run_update_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Acknowledge every valid update with its accuracy as a percentage."""
-    return receipts_of(valid_of(_checked(spark, data_dir)))
+    return update_receipts(_log(spark, data_dir))
 
 
 def run_encode_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Re-serialise valid updates and write them to an offline topic folder."""
-    encoded = valid_of(_checked(spark, data_dir)).select(
+    encoded = decode_updates(_log(spark, data_dir)).select(
         "topic", "msg_offset", "msg_ts_ms", encode_update().alias("value")
     )
     path = output_dir(spark, data_dir, "encoded_topic")
@@ -130,7 +130,7 @@ def scaled_updates(valid: DataFrame, n_weights: int = 6) -> DataFrame:
 
 def run_scaled_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-message products of parameters and sample count."""
-    return scaled_updates(valid_of(_checked(spark, data_dir)))
+    return scaled_updates(decode_updates(_log(spark, data_dir)))
 
 
 def run_count_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -326,10 +326,10 @@ def repeated_messages(log: DataFrame) -> DataFrame:
     """Values delivered at two or more offsets of one topic, compared byte
     for byte.
 
-    Only a 96-bit fingerprint of every message is shuffled to find
-    candidates; full message bytes travel only for candidate messages, which
-    are then grouped by their exact value, so a fingerprint collision can
-    never merge different messages.
+    Only a 96-bit fingerprint of every message is shuffled to find candidates.
+    Few candidates are broadcast, so that full message bytes travel only for
+    them; many are joined by a shuffle.  Messages are then grouped by their
+    exact value: a fingerprint collision can never merge different ones.
     """
     present = log.where(F.col("value").isNotNull()).select(
         "topic",
@@ -340,7 +340,7 @@ def repeated_messages(log: DataFrame) -> DataFrame:
     )
     keys = ["topic", "_h1", "_h2"]
     candidates = present.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select(*keys)
-    repeated = present.join(candidates, keys, "left_semi")
+    repeated = present.join(broadcast_if_small(candidates), keys, "left_semi")
     groups = repeated.groupBy("topic", "value").agg(
         F.min("msg_offset").alias("first_offset"),
         F.count(F.lit(1)).alias("copies"),

@@ -35,7 +35,7 @@ from fedledger.operators.shards import (
     with_shuffle_key,
 )
 from fedledger.schema import DEFAULT_SEED, DEFAULT_SHARDS, FEATURES, LABEL, MODEL_COLUMNS, node_name
-from fedledger.session import materialize, output_dir, read_table, run_folder
+from fedledger.session import materialize, output_dir, path_exists, read_table, table_version
 
 log = logging.getLogger(__name__)
 
@@ -119,11 +119,9 @@ def write_prepared(
     path: str,
     seed: int = DEFAULT_SEED,
     k: int = DEFAULT_SHARDS,
-    report: bool = True,
 ) -> DataFrame:
     """Prepare ``data_dir``'s transfers, replace the shard table at ``path``,
-    report rows and frauds per shard (unless ``report`` is false), and return
-    the written table.
+    report rows and frauds per shard, and return the written table.
 
     Writing cuts the lineage: training passes read the table, not the shuffle.
     """
@@ -132,20 +130,34 @@ def write_prepared(
     bits = bucket_bits_for(transfers.count())  # answered from parquet footers
     write_shards(prepare_shards(transfers, seed=seed, k=k, bucket_bits=bits), path)
     shards = read_shards(spark, path)
-    if report:
-        for r in shard_stats_of(shards, k).orderBy("node_id").collect():
-            log.info("%s: %d rows, %d frauds", r.node_id, r.rows, r.frauds)
+    report_shards(shards, k)
     return shards
 
 
+def report_shards(shards: DataFrame, k: int = DEFAULT_SHARDS) -> None:
+    """Log rows and frauds of every shard."""
+    for r in shard_stats_of(shards, k).orderBy("node_id").collect():
+        log.info("%s: %d rows, %d frauds", r.node_id, r.rows, r.frauds)
+
+
+def shard_table_path(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, k: int = DEFAULT_SHARDS
+) -> str:
+    """Where the shard table of the present ``transfers`` files lies: changed
+    files have a table of their own."""
+    version = table_version(spark, data_dir, "transfers")
+    return output_dir(spark, data_dir, f"shards_s{seed}_k{k}/{version}")
+
+
 def prepared_shards(
     spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, k: int = DEFAULT_SHARDS
 ) -> DataFrame:
-    """A freshly written shard table in a folder of this run's own, so that a
-    later preparation never replaces files an earlier DataFrame still reads.
-    Jobs that train on it report what they need themselves."""
-    folder = run_folder(spark, data_dir, f"runs/shards_s{seed}_k{k}")
-    return write_prepared(spark, data_dir, folder, seed, k, report=False)
+    """The shard table of ``data_dir``, prepared first only when no complete
+    table of its present ``transfers`` files is there."""
+    path = shard_table_path(spark, data_dir, seed, k)
+    if path_exists(spark, f"{path}/_SUCCESS"):
+        return read_shards(spark, path)
+    return write_prepared(spark, data_dir, path, seed, k)
 
 
 def _transfers(spark, data_dir):
@@ -154,8 +166,7 @@ def _transfers(spark, data_dir):
 
 def run_prepare_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the three seed-42 agency shards, replacing the earlier table."""
-    path = output_dir(spark, data_dir, f"shards_s{DEFAULT_SEED}_k{DEFAULT_SHARDS}")
-    return write_prepared(spark, data_dir, path)
+    return write_prepared(spark, data_dir, shard_table_path(spark, data_dir))
 
 
 def run_shard_stats(spark: SparkSession, data_dir: str) -> DataFrame:

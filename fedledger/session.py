@@ -5,12 +5,15 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
+# Narrow rows (a key and a few values) that may be sent to every executor.
+BROADCAST_ROWS = 100_000
+
 
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for materialised intermediate tables and stream state.
@@ -41,6 +44,26 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Compute ``df`` once, count it, and broadcast it in joins only when it has
+    at most ``max_rows`` rows; a larger one is joined by shuffling."""
+    computed = materialize(df)
+    return F.broadcast(computed) if computed.count() <= max_rows else computed
+
+
+def table_version(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A name for the present content of a table: a hash over the path, size and
+    modification time of its files.  No file is opened."""
+    files = (
+        spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+        .load(f"{data_dir.rstrip('/')}/{name}.parquet")
+    )
+    seen = files.agg(
+        F.count(F.lit(1)), F.sum("length"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    ).first()
+    return hashlib.sha1(repr(tuple(seen)).encode()).hexdigest()[:16]
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there.  Storage that cannot be read is an
     error, not an absent path."""
@@ -61,11 +84,6 @@ def output_dir(spark: SparkSession, data_dir: str, name: str) -> str:
     return f"{work_dir(spark)}/fedledger/{tag}/{name}"
 
 
-def run_folder(spark: SparkSession, data_dir: str, name: str) -> str:
-    """A folder no other run uses, below ``output_dir``."""
-    return f"{output_dir(spark, data_dir, name)}/{uuid.uuid4().hex}"
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")

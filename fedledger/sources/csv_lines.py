@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fedledger.schema import CSV_COLUMNS, FEATURES, LABEL
+from fedledger.session import broadcast_if_small
 
 # Cells that mean "no value", as pandas' CSV reader treats them.
 MISSING_TOKENS = (
@@ -67,8 +68,9 @@ def _parse(cell: Column, kind: str) -> Column:
     return cell
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Every non-empty data line with its typed cells and its fate.
+def parse_lines(lines: DataFrame, heads: DataFrame | None = None) -> DataFrame:
+    """Every non-empty data line with its typed cells and its fate.  ``heads``
+    may pass the ``file_headers`` of the lines when the caller has them.
 
     Columns: file_name, line_no, the eleven typed columns, ``has_<col>`` flags
     telling which columns the file declares, ``label_text`` (the raw label
@@ -76,7 +78,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     'field_count' or 'bad_value').  Each step is its own projection over the
     previous one's columns, so no cell expression is repeated.
     """
-    heads = file_headers(lines)
+    heads = file_headers(lines) if heads is None else heads
     data = lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
     split = data.join(heads, "file_name").select(
         "file_name",
@@ -149,9 +151,12 @@ def csv_rejects(lines: DataFrame) -> DataFrame:
 
 def csv_file_check(lines: DataFrame) -> DataFrame:
     """One validation row per file: header, label presence, missing features,
-    data and rejected line counts, and whether labels are written as decimals."""
-    heads = file_headers(lines).select("file_name", "header")
-    parsed = parse_lines(lines)
+    data and rejected line counts, and whether labels are written as decimals.
+
+    The headers are broadcast when they are few, so lines are counted where they
+    are read and no file, however long, is gathered in one task."""
+    heads = broadcast_if_small(file_headers(lines))
+    parsed = parse_lines(lines, heads)
     per_file = parsed.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("data_lines"),
         F.sum(F.col("reason").isNotNull().cast("long")).alias("rejected_lines"),

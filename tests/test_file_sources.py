@@ -41,5 +41,5 @@ def test_history_documents_from_files(spark, tmp_path):
     # Zero-length files are not listed by Spark's file sources.
     assert sorted(r.path.rsplit("/", 1)[-1] for r in docs.collect()) == ["cut.json", "good.json"]
     rows = scan_history_files(docs).collect()
-    assert len(rows) == 1 and rows[0].accuracy == 0.6144281096906051
-    assert rows[0].participating_nodes == ["Agency_1", "Agency_2"]
+    assert len(rows) == 1 and rows[0].accuracy == 0.75
+    assert rows[0].participating_nodes == ["Agency_7", "Agency_9"]

@@ -7,7 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from fedledger.functions.format import format_percent
-from fedledger.functions.updates import encode_update
+from fedledger.functions.updates import encode_update, parse_message
 from fedledger.sources.update_log import checked_updates, decode_updates
 
 
@@ -116,3 +116,17 @@ def test_encode_then_decode_is_exact(spark, sf_small):
     assert sorted(map(tuple, again.select(*cols).collect())) == sorted(map(tuple, valid.select(*cols).collect()))
     for r in encoded.limit(20).collect():
         assert set(json.loads(bytes(r.value))) == {"node_id", "weights", "intercept", "num_samples", "accuracy"}
+
+
+def test_text_inside_strings_is_kept_beside_non_finite_tokens(spark):
+    # Messages made up for the test: a name that reads like a token, escapes included.
+    name = 'a, NaN, \\"b\\\\'
+    text = '{"node_id": "%s", "weights": [NaN, -1, -Infinity], "intercept": Infinity}' % name
+    df = spark.createDataFrame([(text.encode(),)], "value binary").select(parse_message(F.col("value")).alias("v"))
+    row = df.select(
+        F.variant_get("v", "$.node_id", "string").alias("node_id"),
+        F.variant_get("v", "$.weights", "array<double>").alias("weights"),
+        F.variant_get("v", "$.intercept", "double").alias("intercept"),
+    ).first()
+    assert row.node_id == 'a, NaN, "b\\'
+    assert row.weights == [float("inf"), -1.0, float("inf")] and row.intercept == float("inf")

@@ -148,3 +148,29 @@ def test_model_coefficients_shape(spark, sf_small):
     names = {r.position: r.feature for r in rows}
     assert names[0] == "transactionType" and names[6] == "intercept"
     assert coefs.where(F.col("value").isNull()).count() == 0
+
+
+def test_shard_table_is_reused_until_its_input_changes(spark, sf_small, tmp_path):
+    folder = tmp_path / "data"
+    read = prepare.read_table(spark, sf_small, "transfers").limit(3000)
+    read.write.parquet(f"{folder}/transfers.parquet")
+    first = set(prepare.prepared_shards(spark, str(folder)).inputFiles())
+    assert set(prepare.prepared_shards(spark, str(folder)).inputFiles()) == first
+    read.limit(100).write.mode("append").parquet(f"{folder}/transfers.parquet")
+    changed = prepare.prepared_shards(spark, str(folder))
+    assert not first & set(changed.inputFiles())
+    assert changed.count() > 2900
+
+
+def test_one_agency_reads_its_own_partition_and_reports_a_single_label(spark, tmp_path, caplog):
+    # Shards made up for the test: Agency_2 has one label only, Agency_3 no rows.
+    rows = [("Agency_1", i, *[float(i % 7 + j) for j in range(6)], int(i % 3 == 0)) for i in range(60)]
+    rows += [("Agency_2", i, *[1.0] * 6, 0) for i in range(5)]
+    schema = "node_id string, txn_id long, " + ", ".join(f"{f} double" for f in FEATURES) + ", isFraud int"
+    prepare.write_shards(spark.createDataFrame(rows, schema), str(tmp_path / "shards"))
+    shards = prepare.read_shards(spark, str(tmp_path / "shards"))
+    plan = shards.where(F.col("node_id") == "Agency_1")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(node_id" in plan
+    assert [r.num_samples for r in training.single_node_update(shards, 1).collect()] == [60]
+    assert training.single_node_update(shards, 2).isEmpty() and "one label only" in caplog.text
+    assert training.single_node_update(shards, 3).isEmpty() and "has no rows" in caplog.text
