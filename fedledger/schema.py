@@ -62,6 +62,9 @@ CSV_COLUMNS = (
     ("channel", "string"),
 )
 
+# Every column of a raw transfer, with its type.
+TRANSFER_COLUMNS = (("txn_id", "long"), *CSV_COLUMNS, ("memo", "string"))
+
 DEFAULT_TOPIC = "fraud-model-updates"
 DEFAULT_SEED = 42
 DEFAULT_SHARDS = 3

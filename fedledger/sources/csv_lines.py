@@ -59,12 +59,12 @@ def file_headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def _parse(cell: Column, kind: str) -> Column:
+def typed_cell(cell: Column, kind: str) -> Column:
     """Typed value of a raw cell, null when it does not parse."""
     if kind == "double":
         return F.when(cell.rlike(_DOUBLE), cell.try_cast("double"))
-    if kind == "int":
-        return F.when(cell.rlike(_INTEGER), F.regexp_extract(cell, r"^([+-]?\d+)", 1).try_cast("int"))
+    if kind in ("int", "long"):
+        return F.when(cell.rlike(_INTEGER), F.regexp_extract(cell, r"^([+-]?\d+)", 1).try_cast(kind))
     return cell
 
 
@@ -116,7 +116,7 @@ def parse_lines(lines: DataFrame, heads: DataFrame | None = None) -> DataFrame:
         *flags,
         F.col(f"_raw_{LABEL}").alias("label_text"),
         *[F.col(f"_raw_{c}") for c, k in CSV_COLUMNS if k != "string"],
-        *[_parse(F.col(f"_raw_{c}"), k).alias(c) for c, k in CSV_COLUMNS],
+        *[typed_cell(F.col(f"_raw_{c}"), k).alias(c) for c, k in CSV_COLUMNS],
     )
     bad = [F.col(f"_raw_{c}").isNotNull() & F.col(c).isNull() for c, k in CSV_COLUMNS if k != "string"]
     any_bad = reduce(lambda a, b: a | b, bad)

@@ -5,6 +5,7 @@ import json
 from fedledger.sources.csv_lines import csv_rejects, scan_transfer_csv
 from fedledger.sources.files import read_csv_lines, read_history_documents
 from fedledger.sources.history import scan_history_files
+from fedledger.sources.transfer_file import import_transfer_file
 
 
 def test_csv_files_bind_by_their_own_header(spark, tmp_path):
@@ -43,3 +44,39 @@ def test_history_documents_from_files(spark, tmp_path):
     rows = scan_history_files(docs).collect()
     assert len(rows) == 1 and rows[0].accuracy == 0.75
     assert rows[0].participating_nodes == ["Agency_7", "Agency_9"]
+
+
+def test_lines_keep_their_numbers_however_files_are_cut(spark, tmp_path):
+    # Lines of very different lengths, made up for the test.
+    want = {}
+    for name, end in (("a.csv", "\n"), ("b.csv", "\r\n")):
+        lines = [f"{name} {i} " + "x" * (i * 37 % 400) if i % 11 else "" for i in range(3000)]
+        (tmp_path / name).write_bytes(end.join(lines).encode())
+        want |= {(name, i + 1): line for i, line in enumerate(lines)}
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        read = read_csv_lines(spark, str(tmp_path))
+        assert read.rdd.getNumPartitions() > 10
+        got = [((r.file_name.rsplit("/", 1)[-1], r.line_no), r.line) for r in read.collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len(got) == len(want) and dict(got) == want
+
+
+def test_quoted_transfer_file(spark, tmp_path):
+    # Transfers made up for the test, columns in an order of their own.
+    (tmp_path / "all.csv").write_text(
+        "memo,txn_id,amount,isFraud\n"
+        '" a ""b"", c ",7,0.1,1\n'
+        '"NA",8,,0\n'
+        "short,9\n"
+        "x,ten,1,0\n"
+    )
+    rows = import_transfer_file(spark, str(tmp_path / "all.csv"), str(tmp_path / "rejects")).collect()
+    assert [(r.line_no, r.txn_id, r.amount, r.isFraud, r.memo, r.step) for r in sorted(rows)] == [
+        (2, 7, 0.1, 1, ' a "b", c ', None),
+        (3, 8, None, 0, None, None),
+    ]
+    rejects = spark.read.parquet(str(tmp_path / "rejects")).collect()
+    assert sorted(map(tuple, rejects)) == [(4, "field_count"), (5, "bad_value")]
