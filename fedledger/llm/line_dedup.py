@@ -25,13 +25,11 @@ BROADCAST_ROWS = 2_000_000
 COUNTED_LETTERS = "abcdefghijklmnopqrstuvwxyz ,.01-"
 
 
-def lines_of(docs: DataFrame, min_chars: int) -> DataFrame:
+def lines_of(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``line_no`` (from 0), ``line`` and its hashes ``id`` and
-    ``check`` for every line of at least ``min_chars`` characters."""
+    ``check`` for every line."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.where(F.char_length("line") >= min_chars).withColumns(
-        {"id": F.xxhash64("line"), "check": F.xxhash64(F.lit(1), "line")}
-    )
+    return lines.withColumns({"id": F.xxhash64("line"), "check": F.xxhash64(F.lit(1), "line")})
 
 
 def _segment(length: Column, number: int, parts: int) -> tuple[Column, Column]:
@@ -170,15 +168,18 @@ def repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20) ->
 
     A line goes if an equal line, or one within ``max_edits``, stands earlier:
     in a smaller ``doc_id`` (null first), or before it in the same document.
-    Lines of fewer than ``min_chars`` characters are not compared and not
-    returned; null and empty texts have none.  Rows that repeat a ``doc_id``
-    count as one document.  Returns ``doc_id``, ``line_no`` (from 0),
+    Lines of fewer than ``min_chars`` characters go only if an equal one stands
+    earlier, as a few edits make another word of them.  Blank lines part
+    paragraphs and always stay.  A null text has no lines.  Rows that repeat a
+    ``doc_id`` count as one document.  Returns ``doc_id``, ``line_no`` (from 0),
     ``line_id`` (the same for equal lines), ``n_links`` (different lines close
     to it) and ``keep``.  Other columns are left out.
     """
-    lines = lines_of(docs, min_chars)
+    every = lines_of(docs)
+    written = F.col("line").rlike(r"\S")
+    lines = every.where(written)
     first = materialize(lines.groupBy("id", "check").agg(F.min(F.struct("doc_id", "line_no")).alias("first")))
-    links = close_lines(lines, max_edits)
+    links = close_lines(lines.where(F.char_length("line") >= min_chars), max_edits)
     both = links.select("a", "b").union(links.select("b", "a")).toDF("id", "other")
     around = both.join(first.select(F.col("id").alias("other"), F.col("first").alias("before")), "other")
     around = around.groupBy("id").agg(F.count(F.lit(1)).alias("n_links"), F.min("before").alias("before"))
@@ -187,9 +188,11 @@ def repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20) ->
         (F.isnull("before") | (F.col("first") < F.col("before"))).alias("leads"),
     )
     own = F.struct("doc_id", "line_no")
-    return lines.select("doc_id", "line_no", "id", "check").join(kinds, ["id", "check"]).select(
+    decided = lines.select("doc_id", "line_no", "id", "check").join(kinds, ["id", "check"]).select(
         "doc_id", "line_no", F.col("id").alias("line_id"), "n_links", (F.col("leads") & (own == F.col("first"))).alias("keep")
     )
+    blank = every.where(~written).select("doc_id", "line_no", F.col("id").alias("line_id"), F.lit(0).cast("long").alias("n_links"), F.lit(True).alias("keep"))
+    return decided.union(blank)
 
 
 def drop_repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20) -> DataFrame:
@@ -211,5 +214,5 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20
 
 
 def run_dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every compared line of all documents with its links and the decision."""
+    """Every line of all documents with its links and the decision."""
     return repeated_lines(read_table(spark, data_dir, "documents"))

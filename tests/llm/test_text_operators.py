@@ -130,7 +130,13 @@ def test_repeated_lines_leave_their_first_place(spark):
     rows = [(2, f"{line}\nshort\nonly here, in the second document", 1), (1, f"{line}!\nshort", 1), (3, None, 1), (4, line, 1), (5, "", 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, gone int")
     got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()}
-    assert got == {1: f"{line}!\nshort", 2: "short\nonly here, in the second document", 3: None, 4: "", 5: ""}
+    assert got == {1: f"{line}!\nshort", 2: "only here, in the second document", 3: None, 4: "", 5: ""}
+
+
+def test_short_lines_are_compared_for_equality(spark):
+    docs = spark.createDataFrame([(1, "Menu\n\nHome"), (2, "Menu\n\nHomes"), (3, "Menu"), (4, "")], "doc_id long, text string")
+    got = {(r.doc_id, r.line_no): r.keep for r in line_dedup.repeated_lines(docs).collect()}
+    assert got == {(1, 0): True, (1, 1): True, (1, 2): True, (2, 0): False, (2, 1): True, (2, 2): True, (3, 0): False, (4, 0): True}
 
 
 def test_repeated_spans_match_a_scan_of_all_strings(spark):
