@@ -31,8 +31,6 @@ MAX_TERMS = 2_000
 #: How many times likelier a term must be with label 1, and the log-likelihood
 #: that this must gain over chance; it rules out what many rare terms do by chance.
 MIN_RATIO, MIN_GAIN = 4.0, 15.0
-#: Share of all documents with a term that must be expected to have label 1.
-MIN_PRECISION = 0.8
 NEIGHBOURS = 15
 BLOCK = 64
 #: Similarity that the share of label 1 among unlike texts counts for in a vote.
@@ -127,9 +125,8 @@ def _unit(counts: dict[str, int], idf: dict[str, float]) -> dict[str, float]:
     return {t: float(w / norm) for t, w in weights.items()} if norm else {}
 
 
-def choose_terms(examples: DataFrame) -> dict[str, float]:
-    """Terms that are much likelier with label 1 in ``examples(text, toxic)``,
-    with the share of label 1 that holds them."""
+def choose_terms(examples: DataFrame) -> list[str]:
+    """Terms that are much likelier with label 1 in ``examples(text, toxic)``."""
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -145,8 +142,8 @@ def choose_terms(examples: DataFrame) -> dict[str, float]:
     share = [(F.col(f"n{y}") + 0.5) / (sizes.get(y, 0) + 1) for y in (0, 1)]
     gain = F.col("n1") * F.log(share[1] / share[0])
     apart = by_term.where((gain >= MIN_GAIN) & (share[1] / share[0] >= MIN_RATIO))
-    best = apart.orderBy(gain.desc(), "term").limit(MAX_TERMS).select("term", share[1].alias("share"))
-    return {r["term"]: r["share"] for r in best.collect()}
+    best = apart.orderBy(gain.desc(), "term").limit(MAX_TERMS).select("term")
+    return [r["term"] for r in best.collect()]
 
 
 def document_frequencies(docs: DataFrame, terms: Iterable[str]) -> tuple[int, dict[str, int]]:
@@ -200,8 +197,6 @@ def fit_examples(docs: DataFrame, labels: DataFrame, seed: int = 0) -> ExampleIn
     examples = materialize(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
     terms = choose_terms(examples)
     total, held = document_frequencies(docs, terms)
-    toxic_docs = total * labelled.get(1, 0) / max(1, sum(labelled.values()))
-    terms = [t for t, share in terms.items() if share * toxic_docs >= MIN_PRECISION * held.get(t, 0)]
     idf = {t: float(np.log((1 + total) / (1 + held.get(t, 0)))) + 1 for t in terms}
     wanted = frozenset(terms)
 

@@ -78,6 +78,17 @@ def test_toxicity_of_held_out_texts(spark):
     assert all((r.score >= 0.5) == bool(r.toxic) and 0 <= r.score <= 1 for r in scored)
 
 
+def test_toxic_terms_may_be_commoner_without_labels(spark):
+    # The insult and filler are made up for the test.
+    random.seed(6)
+    filler = [f"word{i}" for i in range(400)]
+    rows = [(i, " ".join(random.choices(filler, k=20) + ["grublet"] * (i % 10 == 0 or i >= 400)), int(i % 10 == 0)) for i in range(1000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    index = toxicity.fit_examples(table.select("doc_id", "text"), table.where("doc_id < 400").select("doc_id", "toxic"))
+    score = toxicity.toxicity(spark, "text", index)["score"]
+    assert table.where("doc_id >= 400").agg(F.min(score)).first()[0] >= 0.5
+
+
 def test_block_maxima_do_not_change_the_nearest():
     rng = random.Random(3)
     terms = [f"t{i}" for i in range(12)]
