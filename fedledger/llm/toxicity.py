@@ -1,7 +1,8 @@
 """Toxicity scores from the nearest labelled examples.
 
-Examples and documents are TF-IDF vectors over the terms that mark label 1.
-An inverted index over the examples keeps, for each term, its largest weight in
+Examples and documents are TF-IDF vectors over all terms of the examples.  Terms
+that are spread unevenly over the labels weigh more, but none is left out.  An
+inverted index over the examples keeps, for each term, its largest weight in
 every block of examples.  These maxima bound the similarity that a block can
 reach, so blocks are read from the most promising on until no other can hold a
 nearer example.  The nearest examples vote by their similarity.
@@ -13,7 +14,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from math import log
 
 import numpy as np
 import pyarrow as pa
@@ -22,15 +23,13 @@ from pyspark.sql import functions as F
 
 from fedledger.llm.word_cache import text_chunks
 from fedledger.llm.workers import ship_library
-from fedledger.session import materialize, read_table
+from fedledger.session import read_table
 
 #: Labelled texts of each class that serve as examples, at most.
 EXAMPLES_PER_LABEL = 4_000
-#: Terms kept, at most.
-MAX_TERMS = 2_000
-#: How many times likelier a term must be with label 1, and the log-likelihood
-#: that this must gain over chance; it rules out what many rare terms do by chance.
-MIN_RATIO, MIN_GAIN = 4.0, 15.0
+#: Weight of a term that tells nothing about the label, beside the log-likelihood
+#: that others gain.
+PLAIN_WEIGHT = 0.01
 NEIGHBOURS = 15
 BLOCK = 64
 #: Similarity that the share of label 1 among unlike texts counts for in a vote.
@@ -41,78 +40,116 @@ STEM_CHARS = (4, 5)
 _WORD = re.compile(r"[^\W\d_]+")
 
 
-def terms_of(text: str) -> Counter:
-    """Terms of a text: its words in lower case and their stems, marked ``*``."""
+def terms_of(text: str) -> dict[str, int]:
+    """Terms of a text with their counts: its words in lower case and their stems, marked ``*``."""
     words = Counter(_WORD.findall(text.lower()))
-    stems: Counter = Counter()
+    stems: dict[str, int] = {}
     for word, count in words.items():
         for n in STEM_CHARS:
             if len(word) > n:
-                stems[word[:n] + "*"] += count
-    return words + stems
+                stem = word[:n] + "*"
+                stems[stem] = stems.get(stem, 0) + count
+    return {**words, **stems}
+
+
+def _spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All places from each start to before its end, and which span each is of."""
+    sizes = ends - starts
+    of = np.repeat(np.arange(len(sizes)), sizes)
+    return np.arange(len(of)) + (starts - np.cumsum(sizes) + sizes)[of], of
 
 
 @dataclass
 class ExampleIndex:
-    """Block-max inverted index over unit vectors of labelled examples."""
+    """Block-max inverted index over unit vectors of labelled examples.
+
+    The postings of a term within one block form a cell.
+    """
 
-    idf: dict[str, float]
+    places: dict[str, int]  # of each term in ``idf`` and ``cells_from``
+    idf: np.ndarray
     ids: list[int | None]
     toxic: np.ndarray
-    weight: np.ndarray  # labelled texts that each example stands for
-    postings: dict[str, tuple[np.ndarray, np.ndarray]]  # examples that hold a term, ascending, and their weights
-    maxima: dict[str, np.ndarray]  # largest weight of a term in each block
+    weight: np.ndarray  # of each example in a vote
+    cells_from: np.ndarray  # first cell of each term, and the end
+    cell_block: np.ndarray
+    cell_max: np.ndarray  # largest weight in a cell
+    postings_from: np.ndarray  # first posting of each cell, and the end
+    posting_example: np.ndarray
+    posting_weight: np.ndarray
     unlike: float  # share of label 1 among examples without any term
 
     @classmethod
     def build(cls, examples: Iterable[tuple[int | None, int, dict[str, int]]], idf: dict[str, float], labelled: dict[int, int]) -> "ExampleIndex":
         """``examples`` holds id, label and term counts; ``labelled`` the number
         of labelled texts by label, of which the examples are a sample."""
-        rows = list(examples)
-        held = [r for r in rows if r[2]]
-        lists: dict[str, tuple[list[int], list[float]]] = {t: ([], []) for t in idf}
-        for i, (_, _, counts) in enumerate(held):
-            for term, weight in _unit(counts, idf).items():
-                lists[term][0].append(i)
-                lists[term][1].append(weight)
-        postings, maxima = {}, {}
-        for term, (at, weights) in lists.items():
-            postings[term] = np.array(at, dtype=np.int64), np.array(weights)
-            maxima[term] = np.zeros(-(-len(held) // BLOCK))
-            np.maximum.at(maxima[term], postings[term][0] // BLOCK, postings[term][1])
-        taken = Counter(r[1] for r in rows)
+        places = {t: i for i, t in enumerate(idf)}
+        rows, held, terms, weights, heaviest = [], [], [], [], []
+        for doc_id, toxic, counts in examples:
+            vector = _unit(counts, idf)
+            rows.append((toxic, bool(vector)))
+            if vector:
+                held.append((doc_id, toxic))
+                terms.append(np.array([places[t] for t in vector], dtype=np.int64))
+                weights.append(np.array(list(vector.values())))
+                heaviest.append(terms[-1][weights[-1].argmax()])
+        # Examples with the same heaviest term share blocks, which keeps the bounds of other blocks low.
+        order = np.argsort(np.array(heaviest, dtype=np.int64), kind="stable")
+        held = [held[i] for i in order]
+        example = np.repeat(np.arange(len(order)), [len(terms[i]) for i in order])
+        term = np.concatenate([np.zeros(0, np.int64), *(terms[i] for i in order)])
+        weight = np.concatenate([np.zeros(0), *(weights[i] for i in order)])
+        by_term = np.argsort(term, kind="stable")
+        term, example, weight = term[by_term], example[by_term].astype(np.int64), weight[by_term]
+        blocks = -(-len(held) // BLOCK)
+        cells, first = np.unique(term * max(1, blocks) + example // BLOCK, return_index=True)
+        taken = Counter(toxic for toxic, _ in rows)
         stands_for = {y: labelled[y] / n for y, n in taken.items()}
-        empty = [(r[1], stands_for[r[1]]) for r in rows if not r[2]]
-        unlike = (sum(y * w for y, w in empty) + 0.1) / (sum(w for _, w in empty) + 1)
-        label = np.array([r[1] for r in held], dtype=float)
-        return cls(idf, [r[0] for r in held], label, np.array([stands_for[r[1]] for r in held]), postings, maxima, unlike)
+        empty = [(y, stands_for[y]) for y, full in rows if not full]
+        # The rarer label is heard among many examples of the other, but not made as common.
+        say = {y: n * (sum(labelled.values()) / labelled[y]) ** 0.5 for y, n in stands_for.items()}
+        return cls(
+            places=places,
+            idf=np.array(list(idf.values())),
+            ids=[doc_id for doc_id, _ in held],
+            toxic=np.array([y for _, y in held], dtype=float),
+            weight=np.array([say[y] for _, y in held]),
+            cells_from=np.searchsorted(cells, np.arange(len(idf) + 1) * max(1, blocks)),
+            cell_block=cells % max(1, blocks),
+            cell_max=np.maximum.reduceat(weight, first) if len(first) else weight,
+            postings_from=np.append(first, len(term)),
+            posting_example=example,
+            posting_weight=weight,
+            unlike=(sum(y * w for y, w in empty) + 0.1) / (sum(w for _, w in empty) + 1),
+        )
 
     def nearest(self, counts: dict[str, int], k: int) -> list[tuple[float, int]]:
         """The ``k`` examples of largest cosine above 0, ties to the earlier."""
-        query = _unit(counts, self.idf)
-        if not query or not self.ids:
+        known = [t for t in counts if t in self.places]
+        if not known or not self.ids:
             return []
-        bounds = sum(weight * self.maxima[term] for term, weight in query.items())
-        best: list[tuple[float, int]] = []
-        order = np.lexsort((np.arange(len(bounds)), -bounds))
-        for first in range(0, len(order), 8):
-            blocks = order[first : first + 8]
-            if bounds[blocks[0]] <= 0 or len(best) == k and bounds[blocks[0]] < best[-1][0] - 1e-12:
-                break
-            scores = np.zeros((len(blocks), BLOCK))
-            for term, weight in query.items():
-                at, weights = self.postings[term]
-                for row, block in enumerate(blocks):
-                    if self.maxima[term][block]:
-                        lo, hi = np.searchsorted(at, (block * BLOCK, (block + 1) * BLOCK))
-                        scores[row, at[lo:hi] - block * BLOCK] += weight * weights[lo:hi]
-            row, place = np.nonzero(scores > 0)
-            found = zip(scores[row, place].tolist(), (blocks[row] * BLOCK + place).tolist())
-            best = sorted([*best, *found], key=lambda x: (-x[0], x[1]))[:k]
-        return best
+        term = np.array([self.places[t] for t in known])
+        query = (1 + np.log([counts[t] for t in known])) * self.idf[term]
+        cells, of = _spans(self.cells_from[term], self.cells_from[term + 1])
+        weight, block = (query / np.sqrt(query @ query))[of], self.cell_block[cells]
+        bounds = np.bincount(block, weight * self.cell_max[cells], -(-len(self.ids) // BLOCK))
+        order = np.argsort(-bounds, kind="stable")
+        scores, first, size, least = np.zeros(len(self.ids)), 0, 8, 0.0
+        while first < len(order) and bounds[order[first]] > 0 and bounds[order[first]] >= least - 1e-12:
+            wanted = np.zeros(len(order), dtype=bool)
+            wanted[order[first : first + size]] = True
+            read = wanted[block] & (bounds[block] >= least - 1e-12)
+            postings, cell = _spans(self.postings_from[cells[read]], self.postings_from[cells[read] + 1])
+            scores += np.bincount(self.posting_example[postings], weight[read][cell] * self.posting_weight[postings], len(scores))
+            if len(scores) > k:
+                least = np.partition(scores, -k)[-k]
+            first, size = first + size, 2 * size
+        best = np.flatnonzero((scores > 0) & (scores >= least))
+        best = best[np.argsort(-scores[best], kind="stable")][:k]
+        return list(zip(scores[best].tolist(), best.tolist()))
 
     def score(self, counts: dict[str, int], k: int) -> tuple[float, list[tuple[float, int]]]:
-        """Similarity-weighted share of label 1 around a text, and its neighbours."""
+        """Weighted share of label 1 around a text, and its neighbours."""
         near = self.nearest(counts, k)
         total = sum(s * self.weight[i] for s, i in near)
         votes = sum(s * self.weight[i] * self.toxic[i] for s, i in near)
@@ -120,64 +157,43 @@ class ExampleIndex:
 
 
 def _unit(counts: dict[str, int], idf: dict[str, float]) -> dict[str, float]:
-    weights = {t: (1 + np.log(n)) * idf[t] for t, n in counts.items() if t in idf}
+    weights = {t: (1 + log(n)) * idf[t] for t, n in counts.items() if t in idf}
     norm = sum(w * w for w in weights.values()) ** 0.5
-    return {t: float(w / norm) for t, w in weights.items()} if norm else {}
+    return {t: w / norm for t, w in weights.items()} if norm else {}
 
 
-def choose_terms(examples: DataFrame) -> list[str]:
-    """Terms that are much likelier with label 1 in ``examples(text, toxic)``."""
+def label_gain(held: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Log-likelihood that the label gains from knowing whether a text has a term.
 
-    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts: Counter = Counter()
-            for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
-                counts.update((t, toxic) for t in terms_of(text or ""))
-            keys = list(counts)
-            yield pa.RecordBatch.from_arrays([pa.array([k[0] for k in keys], pa.string()), pa.array([k[1] for k in keys], pa.int32()), pa.array([counts[k] for k in keys], pa.int64())], ["term", "toxic", "n"])
-
-    sizes = {r["toxic"]: r["count"] for r in examples.groupBy("toxic").count().collect()}
-    held = examples.select("text", "toxic").mapInArrow(explode, "term string, toxic int, n long")
-    by_term = held.groupBy("term").agg(*[F.coalesce(F.sum(F.when(F.col("toxic") == y, F.col("n"))), F.lit(0)).alias(f"n{y}") for y in (0, 1)])
-    share = [(F.col(f"n{y}") + 0.5) / (sizes.get(y, 0) + 1) for y in (0, 1)]
-    gain = F.col("n1") * F.log(share[1] / share[0])
-    apart = by_term.where((gain >= MIN_GAIN) & (share[1] / share[0] >= MIN_RATIO))
-    best = apart.orderBy(gain.desc(), "term").limit(MAX_TERMS).select("term")
-    return [r["term"] for r in best.collect()]
-
-
-def document_frequencies(docs: DataFrame, terms: Iterable[str]) -> tuple[int, dict[str, int]]:
-    """Number of all documents, and of those that hold each term."""
-    wanted = frozenset(terms)
+    ``held`` has a row for each term with the texts of each label that hold it;
+    ``sizes`` are all texts of each label.
+    """
+    gain = np.zeros(len(held))
+    for counts in (held, sizes - held):
+        expected = counts.sum(axis=1, keepdims=True) * (sizes / max(1, sizes.sum()))
+        gain += (counts * np.log(np.where(counts > 0, counts, 1) / np.where(counts > 0, expected, 1))).sum(axis=1)
+    return np.maximum(gain, 0)
+
+
+def document_frequencies(docs: DataFrame, places: dict[str, int]) -> tuple[int, np.ndarray]:
+    """Number of all documents, and of those that hold each term, by its place."""
+    shared = docs.sparkSession.sparkContext.broadcast(places)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: Counter = Counter()
+        known = shared.value
+        held = np.zeros(len(known) + 1, dtype=np.int64)  # the last counts the documents
         for batch in batches:
             for part in text_chunks(batch.column("text")):
                 for text in part:
-                    held.update(_wanted_terms(text, wanted).keys())
-                    held[""] += 1
-        yield pa.RecordBatch.from_arrays([pa.array(list(held), pa.string()), pa.array(list(held.values()), pa.int64())], ["term", "n"])
+                    held[[known[t] for t in terms_of(text) if t in known]] += 1
+                held[-1] += len(part)
+        found = np.flatnonzero(held)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(held[found])], ["place", "n"])
 
-    counts = {r["term"]: r["n"] for r in docs.select("text").mapInArrow(count, "term string, n long").groupBy("term").agg(F.sum("n").alias("n")).collect()}
-    return counts.pop("", 0), counts
-
-
-def _wanted_terms(text: str, wanted: frozenset[str]) -> dict[str, int]:
-    """Like ``terms_of``, for the wanted terms alone."""
-    words = Counter(_WORD.findall(text.lower()))
-    found = {w: words[w] for w in wanted & words.keys()}
-    for n in STEM_CHARS:
-        stems = {w[:n] for w in words}
-        for stem in stems & _stems(wanted, n):
-            if count := sum(c for w, c in words.items() if len(w) > n and w.startswith(stem)):
-                found[stem + "*"] = count
-    return found
-
-
-@lru_cache
-def _stems(wanted: frozenset[str], chars: int) -> frozenset[str]:
-    return frozenset(t[:-1] for t in wanted if t.endswith("*") and len(t) == chars + 1)
+    counts = docs.select("text").mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    held = np.zeros(len(places) + 1, dtype=np.int64)
+    held[counts.column("place").to_numpy()] = counts.column("n").to_numpy()
+    return int(held[-1]), held[:-1]
 
 
 def fit_examples(docs: DataFrame, labels: DataFrame, seed: int = 0) -> ExampleIndex:
@@ -194,18 +210,16 @@ def fit_examples(docs: DataFrame, labels: DataFrame, seed: int = 0) -> ExampleIn
     for toxic in (0, 1):
         own = picked.where(F.col("toxic") == toxic).orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(EXAMPLES_PER_LABEL)
         chosen = own if chosen is None else chosen.union(own)
-    examples = materialize(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
-    terms = choose_terms(examples)
-    total, held = document_frequencies(docs, terms)
-    idf = {t: float(np.log((1 + total) / (1 + held.get(t, 0)))) + 1 for t in terms}
-    wanted = frozenset(terms)
-
-    @F.arrow_udf("map<string,int>")
-    def counts(texts: pa.Array) -> pa.Array:
-        return pa.array([list(_wanted_terms(t or "", wanted).items()) for t in texts.to_pylist()], pa.map_(pa.string(), pa.int32()))
-
-    rows = examples.select("doc_id", "toxic", counts("text").alias("counts")).orderBy("doc_id", "toxic").collect()
-    return ExampleIndex.build([(r["doc_id"], r["toxic"], r["counts"]) for r in rows], idf, labelled)
+    examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy("doc_id", "toxic").collect()
+    places: dict[str, int] = {}
+    held: tuple[Counter, Counter] = Counter(), Counter()
+    for r in examples:
+        held[r["toxic"]].update([places.setdefault(t, len(places)) for t in terms_of(r["text"] or "")])
+    by_label = np.array([[held[y][i] for y in (0, 1)] for i in range(len(places))]).reshape(-1, 2)
+    sizes = np.array([sum(r["toxic"] == y for r in examples) for y in (0, 1)])
+    total, frequency = document_frequencies(docs, places)
+    weights = (np.log((1 + total) / (1 + frequency)) + 1) * (PLAIN_WEIGHT + label_gain(by_label, sizes))
+    return ExampleIndex.build(((r["doc_id"], r["toxic"], terms_of(r["text"] or "")) for r in examples), dict(zip(places, weights.tolist())), labelled)
 
 
 def toxicity(spark: SparkSession, text: Column | str, index: ExampleIndex, neighbours: int = NEIGHBOURS) -> Column:
@@ -219,8 +233,7 @@ def toxicity(spark: SparkSession, text: Column | str, index: ExampleIndex, neigh
     @F.arrow_udf("score double, evidence array<long>")
     def of(texts: pa.Array) -> pa.Array:
         own = shared.value
-        wanted = frozenset(own.idf)
-        found = [own.score(_wanted_terms(t, wanted), neighbours) for part in text_chunks(texts) for t in part]
+        found = [own.score(terms_of(t), neighbours) for part in text_chunks(texts) for t in part]
         scores = pa.array([s for s, _ in found], pa.float64())
         return pa.StructArray.from_arrays([scores, pa.array([[own.ids[i] for _, i in near] for _, near in found], pa.list_(pa.int64()))], ["score", "evidence"])
 

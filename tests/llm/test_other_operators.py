@@ -89,6 +89,15 @@ def test_toxic_terms_may_be_commoner_without_labels(spark):
     assert table.where("doc_id >= 400").agg(F.min(score)).first()[0] >= 0.5
 
 
+def test_texts_without_insults_have_nearest_examples(spark):
+    # The insult and filler are made up for the test.
+    rows = [(i, f"rare{chr(97 + i)} common " + ("grublet" if i < 5 else "fine"), int(i < 5)) for i in range(20)]
+    table = spark.createDataFrame(rows + [(20, "raren", None), (21, "rareb", None)], "doc_id long, text string, toxic int")
+    index = toxicity.fit_examples(table.select("doc_id", "text"), table.where("toxic is not null").select("doc_id", "toxic"))
+    found = table.where("toxic is null").select("doc_id", toxicity.toxicity(spark, "text", index, 1).alias("found")).collect()
+    assert {r.doc_id: r.found.evidence for r in found} == {20: [13], 21: [1]}
+
+
 def test_block_maxima_do_not_change_the_nearest():
     rng = random.Random(3)
     terms = [f"t{i}" for i in range(12)]
