@@ -1,11 +1,11 @@
 """Remove byte strings that stand more than once in a corpus.
 
 A string of ``width`` bytes is repeated if the suffix that starts with it and
-another suffix share their first ``width`` bytes.  Suffixes are ordered by
-most-significant-digit passes, and groups of one leave after each pass, so that
-only little text is ever compared in full:
+another suffix share their first ``width`` bytes.  Suffixes are not sorted: each
+pass groups them by the hash of some of these bytes, and groups of one leave
+after it, so that only little text is ever compared in full:
 
-1. A digit of ``SEED_BYTES`` bytes inside the string, chosen by its content
+1. A seed of ``SEED_BYTES`` bytes inside the string, chosen by its content
    (the one with the least hash), stands for all neighbouring suffixes that
    share it.
 2. Where it repeats in different surroundings, blocks of eight neighbouring
