@@ -1,7 +1,8 @@
 """Clean a document corpus for model training, stage by stage.
 
 Each stage takes the documents that the one before it kept.  All stages but the
-last return the columns of ``documents``; the last returns their token ids.
+last return the columns of ``documents``; the last returns their token ids and
+the text decoded from these.
 """
 
 from __future__ import annotations
@@ -42,9 +43,10 @@ def remove_benchmark_documents(spark: SparkSession, docs: DataFrame, sf_dir: str
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document that is left."""
+    """Token ids of every document that is left, and the text ``decoded`` from them."""
     codec = bpe.BytePairCodec(spark, bpe.ranks_file())
-    return docs.select("doc_id", codec.encode("text").alias("ids"))
+    coded = bpe.encode_round_trip(docs.select("doc_id", "text"), codec)
+    return coded.select("doc_id", "ids", F.col("decoded").cast("string").alias("decoded"))
 
 
 STAGES = [

@@ -117,7 +117,10 @@ def test_pipeline_keeps_clean_documents(spark, sf_small):
 
     out = corpus_pipeline.run(spark, sf_small)
     kept = out.count()
-    assert out.columns == ["doc_id", "ids"] and 0.5 < kept / 1000 < 1
+    assert out.columns == ["doc_id", "ids", "decoded"] and 0.5 < kept / 1000 < 1
+    texts = spark.read.parquet(f"{sf_small}/documents.parquet").select("doc_id", "text")
+    whole = out.join(texts, "doc_id").where("decoded = text").count()
+    assert whole > 0 and out.where("decoded is null or (decoded = '') <> (size(ids) = 0)").count() == 0
 
 
 def test_library_does_without_these_operators():
