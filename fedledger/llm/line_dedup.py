@@ -25,11 +25,18 @@ BROADCAST_ROWS = 2_000_000
 COUNTED_LETTERS = "abcdefghijklmnopqrstuvwxyz ,.01-"
 
 
+def _written() -> Column:
+    """Whether a line is not blank."""
+    return F.col("line").rlike(r"\S")
+
+
 def lines_of(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``line_no`` (from 0), ``line`` and its hashes ``id`` and
-    ``check`` for every line."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.withColumns({"id": F.xxhash64("line"), "check": F.xxhash64(F.lit(1), "line")})
+    """``doc_id``, ``text_id`` (a hash of the text), ``line_no`` (from 0), ``line``
+    and its hashes ``id`` and ``check`` for every line.  Blank lines are hashed by
+    their place, so that each is a line of its own and they form no large group."""
+    lines = docs.select("doc_id", F.xxhash64("text").alias("text_id"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    place = F.xxhash64("doc_id", "text_id", "line_no")
+    return lines.withColumns({"id": F.when(_written(), F.xxhash64("line")).otherwise(place), "check": F.xxhash64(F.lit(1), "line")})
 
 
 def _segment(length: Column, number: int, parts: int) -> tuple[Column, Column]:
@@ -170,16 +177,19 @@ def repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20) ->
     in a smaller ``doc_id`` (null first), or before it in the same document.
     Lines of fewer than ``min_chars`` characters go only if an equal one stands
     earlier, as a few edits make another word of them.  Blank lines part
-    paragraphs and always stay.  A null text has no lines.  Rows that repeat a
-    ``doc_id`` count as one document.  Returns ``doc_id``, ``line_no`` (from 0),
-    ``line_id`` (the same for equal lines), ``n_links`` (different lines close
+    paragraphs and always stay.  A null text has no lines.  Rows that repeat both
+    ``doc_id`` and text count as one document.  Returns ``doc_id``, ``line_no`` (from 0),
+    ``line_id`` (the same for equal lines that are not blank), ``n_links`` (different lines close
     to it) and ``keep``.  Other columns are left out.
     """
-    every = lines_of(docs)
-    written = F.col("line").rlike(r"\S")
-    lines = every.where(written)
-    first = materialize(lines.groupBy("id", "check").agg(F.min(F.struct("doc_id", "line_no")).alias("first")))
-    links = close_lines(lines.where(F.char_length("line") >= min_chars), max_edits)
+    return _decisions(docs, max_edits, min_chars).drop("text_id")
+
+
+def _decisions(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
+    """``repeated_lines`` with the ``text_id`` that tells texts of one ``doc_id`` apart."""
+    lines = lines_of(docs)
+    first = materialize(lines.groupBy("id", "check").agg(F.min(F.struct("doc_id", "text_id", "line_no")).alias("first")))
+    links = close_lines(lines.where((F.char_length("line") >= min_chars) & _written()), max_edits)
     both = links.select("a", "b").union(links.select("b", "a")).toDF("id", "other")
     around = both.join(first.select(F.col("id").alias("other"), F.col("first").alias("before")), "other")
     around = around.groupBy("id").agg(F.count(F.lit(1)).alias("n_links"), F.min("before").alias("before"))
@@ -187,12 +197,10 @@ def repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20) ->
         "id", "check", "first", F.coalesce("n_links", F.lit(0)).alias("n_links"),
         (F.isnull("before") | (F.col("first") < F.col("before"))).alias("leads"),
     )
-    own = F.struct("doc_id", "line_no")
-    decided = lines.select("doc_id", "line_no", "id", "check").join(kinds, ["id", "check"]).select(
-        "doc_id", "line_no", F.col("id").alias("line_id"), "n_links", (F.col("leads") & (own == F.col("first"))).alias("keep")
+    own = F.struct("doc_id", "text_id", "line_no")
+    return lines.select("doc_id", "text_id", "line_no", "id", "check").join(kinds, ["id", "check"]).select(
+        "doc_id", "text_id", "line_no", F.col("id").alias("line_id"), "n_links", (F.col("leads") & (own == F.col("first"))).alias("keep")
     )
-    blank = every.where(~written).select("doc_id", "line_no", F.col("id").alias("line_id"), F.lit(0).cast("long").alias("n_links"), F.lit(True).alias("keep"))
-    return decided.union(blank)
 
 
 def drop_repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20) -> DataFrame:
@@ -202,13 +210,14 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20
     and a null text stays null.
     """
     gone = (
-        repeated_lines(docs, max_edits, min_chars).where("not keep")
-        .groupBy("doc_id").agg(F.collect_set("line_no").alias("gone"))
-        .select(F.col("doc_id").alias("gone_from"), "gone")
+        _decisions(docs, max_edits, min_chars).where("not keep")
+        .groupBy("doc_id", "text_id").agg(F.collect_set("line_no").alias("gone"))
+        .select(F.col("doc_id").alias("gone_from"), F.col("text_id").alias("gone_text"), "gone")
     )
     kept = F.filter(F.split(docs["text"], "\n"), lambda line, at: ~F.array_contains(gone["gone"], at))
     text = F.when(F.isnull(gone["gone"]), docs["text"]).otherwise(F.array_join(kept, "\n"))
-    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["gone_from"]), "left").select(
+    same = docs["doc_id"].eqNullSafe(gone["gone_from"]) & (F.xxhash64(docs["text"]) == gone["gone_text"])
+    return docs.join(gone, same, "left").select(
         *[text.alias(c) if c == "text" else docs[c] for c in docs.columns]
     )
 

@@ -133,6 +133,13 @@ def test_repeated_lines_leave_their_first_place(spark):
     assert got == {1: f"{line}!\nshort", 2: "only here, in the second document", 3: None, 4: "", 5: ""}
 
 
+def test_texts_that_share_an_id_lose_their_own_lines_only(spark):
+    texts = ["seen before", "one\nseen before\ntwo", "three\nfour\nfive"]
+    docs = spark.createDataFrame([(None, texts[0]), (7, texts[1]), (7, texts[2])], "doc_id long, text string")
+    got = sorted(r.text for r in line_dedup.drop_repeated_lines(docs).collect())
+    assert got == ["one\ntwo", "seen before", "three\nfour\nfive"]
+
+
 def test_short_lines_are_compared_for_equality(spark):
     docs = spark.createDataFrame([(1, "Menu\n\nHome"), (2, "Menu\n\nHomes"), (3, "Menu"), (4, "")], "doc_id long, text string")
     got = {(r.doc_id, r.line_no): r.keep for r in line_dedup.repeated_lines(docs).collect()}
