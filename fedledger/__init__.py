@@ -10,6 +10,6 @@ a laptop and on a cluster.
 # Output folders are keyed by this version: bump it when the layout or the
 # meaning of durable outputs (history tables, stream state) changes, so a new
 # version never resumes from state an older one wrote.
-__version__ = "0.1.0"
+__version__ = "0.2.0"
 
 __all__ = ["schema", "session"]

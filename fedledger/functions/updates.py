@@ -11,6 +11,8 @@ as a number that is not finite.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,82 +64,58 @@ def with_update_fields(df: DataFrame, value: str = "value") -> DataFrame:
     Adds ``reason`` (null for a valid message), ``node_id``, ``weights``
     (array<double>), ``intercept``, ``num_samples`` (bigint) and ``accuracy``;
     typed fields are only meaningful where ``reason`` is null.  The message is
-    parsed once: the VARIANT and its fields are separate projections, which the
-    optimizer keeps apart because they are expensive and used many times.
+    parsed once: each step maps the one-element result of the step before, and
+    the last result is unnested into columns, through which no filter is pushed.
     """
-    base = df.columns
     raw = F.col(value)
-    text = F.when(F.is_valid_utf8(raw), raw.cast("string"))
-    parsed = df.withColumn("_v", parse_message(raw)).withColumn(
-        "_is_obj", F.col("_v").isNotNull() & text.rlike(r"^\s*\{")
-    )
-    v = F.col("_v")
-    fields = parsed.select(
-        *base,
-        "_is_obj",
-        *[F.variant_get(v, f"$.{n}", "variant").alias(f"_f_{n}") for n in UPDATE_FIELDS],
-    )
-
-    def present(n):
-        return F.col(f"_f_{n}").isNotNull() & ~F.is_variant_null(F.col(f"_f_{n}"))
-
-    def kind(n):
-        return F.schema_of_variant(F.col(f"_f_{n}"))
-
-    typed = fields.select(
-        *base,
-        "_is_obj",
-        *[present(n).alias(f"_p_{n}") for n in UPDATE_FIELDS],
-        *[kind(n).alias(f"_k_{n}") for n in UPDATE_FIELDS],
-        F.try_variant_get(F.col("_f_weights"), "$", "array<variant>").alias("_witems"),
-        F.try_variant_get(F.col("_f_weights"), "$", "array<double>").alias("weights"),
-        F.try_variant_get(F.col("_f_intercept"), "$", "double").alias("intercept"),
-        F.try_variant_get(F.col("_f_accuracy"), "$", "double").alias("accuracy"),
-        F.try_variant_get(F.col("_f_num_samples"), "$", "bigint").alias("num_samples"),
-        F.try_variant_get(F.col("_f_node_id"), "$", "string").alias("node_id"),
-    )
-    items = F.col("_witems")
-    # The merged element type is numeric only when every element is a number;
-    # a JSON null element merges away, so nulls are counted separately.
-    weights_numeric = (
-        F.col("_k_weights").rlike(r"^ARRAY<(BIGINT|DOUBLE|FLOAT|VOID|DECIMAL\(\d+,\d+\))>$")
-        & (F.size(F.array_compact(F.col("weights"))) == F.size(items))
-    )
-    well_typed = (
-        (F.col("_k_node_id") == "STRING")
-        & weights_numeric
-        & _is_number_type(F.col("_k_intercept"))
-        & _is_number_type(F.col("_k_accuracy"))
-        & (F.col("_k_num_samples") == "BIGINT")
-    )
-    # Spark orders NaN above +Infinity, so the array maximum catches both.
-    finite = ~(
-        (F.array_max(F.col("weights")) >= F.lit(float("inf")))
-        | (F.array_min(F.col("weights")) == F.lit(float("-inf")))
-        | _not_finite(F.col("intercept"))
-        | _not_finite(F.col("accuracy"))
-    )
-    all_present = F.col("_p_node_id")
-    for n in UPDATE_FIELDS[1:]:
-        all_present = all_present & F.col(f"_p_{n}")
-    reason = (
-        F.when(raw.isNull(), F.lit("null_value"))
-        .when(~F.col("_is_obj"), F.lit("bad_json"))
-        .when(~all_present, F.lit("missing_field"))
-        .when(~well_typed, F.lit("bad_type"))
-        .when(F.size(items) != N_WEIGHTS, F.lit("bad_length"))
-        .when(~finite, F.lit("not_finite"))
-        .when(F.col("num_samples") <= 0, F.lit("bad_samples"))
-    )
-    return typed.select(
-        *base,
-        reason.alias("reason"),
-        "node_id",
-        "weights",
-        "intercept",
-        "num_samples",
-        "accuracy",
-    )
+    is_object = F.when(F.is_valid_utf8(raw), raw.cast("string")).rlike(r"^\s*\{")
+
+    def fields(v: Column) -> Column:
+        parts = [F.variant_get(v, f"$.{n}", "variant").alias(n) for n in UPDATE_FIELDS]
+        return F.struct((v.isNotNull() & is_object).alias("is_object"), *parts)
+
+    def typed(f: Column) -> Column:
+        present = [f[n].isNotNull() & ~F.is_variant_null(f[n]) for n in UPDATE_FIELDS]
+        kinds = {n: F.schema_of_variant(f[n]) for n in UPDATE_FIELDS}
+        types = {"weights": "array<double>", "intercept": "double", "accuracy": "double", "num_samples": "bigint", "node_id": "string"}
+        return F.struct(
+            f["is_object"].alias("is_object"),
+            reduce(Column.__and__, present).alias("all_present"),
+            # The merged element type is numeric only when every element is a number.
+            kinds["weights"].rlike(r"^ARRAY<(BIGINT|DOUBLE|FLOAT|VOID|DECIMAL\(\d+,\d+\))>$").alias("numeric_weights"),
+            (
+                (kinds["node_id"] == "STRING") & _is_number_type(kinds["intercept"])
+                & _is_number_type(kinds["accuracy"]) & (kinds["num_samples"] == "BIGINT")
+            ).alias("well_typed"),
+            F.size(F.try_variant_get(f["weights"], "$", "array<variant>")).alias("n_weights"),
+            *[F.try_variant_get(f[n], "$", t).alias(n) for n, t in types.items()],
+        )
+
+    def checked(t: Column) -> Column:
+        # A JSON null merges away in the element type, so nulls are counted separately.
+        numeric = t["numeric_weights"] & (F.size(F.array_compact(t["weights"])) == t["n_weights"])
+        # Spark orders NaN above +Infinity, so the array maximum catches both.
+        not_finite = (
+            (F.array_max(t["weights"]) >= F.lit(float("inf")))
+            | (F.array_min(t["weights"]) == F.lit(float("-inf")))
+            | _not_finite(t["intercept"])
+            | _not_finite(t["accuracy"])
+        )
+        reason = (
+            F.when(raw.isNull(), F.lit("null_value"))
+            .when(~F.coalesce(t["is_object"], F.lit(False)), F.lit("bad_json"))
+            .when(~t["all_present"], F.lit("missing_field"))
+            .when(~(t["well_typed"] & numeric), F.lit("bad_type"))
+            .when(t["n_weights"] != N_WEIGHTS, F.lit("bad_length"))
+            .when(not_finite, F.lit("not_finite"))
+            .when(t["num_samples"] <= 0, F.lit("bad_samples"))
+        )
+        return F.struct(reason.alias("reason"), *[t[n].alias(n) for n in ("node_id", "weights", "intercept", "num_samples", "accuracy")])
+
+    message = F.array(parse_message(raw))
+    for step in (fields, typed, checked):
+        message = F.transform(message, step)
+    return df.select(*df.columns, F.inline(message))
 
 
 def encode_update(

@@ -46,7 +46,8 @@ def merge_rounds(assigned: DataFrame, group_col: str = "topic", n_weights: int =
     """Sample-weighted average of every closed round.
 
     Columns: topic, round, accuracy, participating_nodes, timestamp,
-    total_samples, weights, intercept, plus open/close offsets and the first
+    total_samples (null beyond 64 bits), the same as the wide decimal
+    exact_samples, weights, intercept, plus open/close offsets and the first
     message time.  The weighted sums are unrolled per weight position so the
     aggregate stays in generated code.
     """
@@ -76,6 +77,7 @@ def merge_rounds(assigned: DataFrame, group_col: str = "topic", n_weights: int =
         F.col("_slots.node_id").alias("participating_nodes"),
         F.col("timestamp").cast("long"),
         F.col("total_samples").try_cast("long").alias("total_samples"),  # null beyond 64 bits
+        F.col("total_samples").alias("exact_samples"),
         F.array(*[F.col(f"_w{j}") / total for j in range(n_weights)]).alias("weights"),
         (F.col("_b") / total).alias("intercept"),
         F.col("open_offset").cast("long"),

@@ -10,6 +10,8 @@ sends the global model back for further rounds of local training.
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +21,10 @@ from fedledger.operators.logistic import fit_groups, group_stats, margin_expr
 from fedledger.operators.rounds import assign_rounds, merge_rounds
 from fedledger.plans.federation import append_new_rounds
 from fedledger.plans.prepare import prepared_shards
-from fedledger.plans.training import accuracy_by_node, node_updates, publish_updates
+from fedledger.plans.training import accuracy_by_node, node_updates, publish_updates, read_topic
 from fedledger.schema import FEATURES, LABEL
-from fedledger.session import output_dir
+from fedledger.session import materialize, output_dir
+from fedledger.sources.update_log import decode_updates
 
 E2E_COLUMNS = (
     "round",
@@ -53,7 +56,12 @@ def federate(updates: DataFrame, topic: str = "fraud-model-updates") -> DataFram
         "num_samples",
         "accuracy",
     )
-    assigned = assign_rounds(offered)
+    return rounds_and_pending(offered)
+
+
+def rounds_and_pending(messages: DataFrame) -> DataFrame:
+    """Rounds of some valid messages, each with the nodes left waiting in its topic."""
+    assigned = assign_rounds(messages)
     rounds = merge_rounds(assigned)
     pending = assigned.where(F.col("round").isNull()).groupBy("topic").agg(
         F.sort_array(F.collect_list(F.struct("msg_offset", "node_id"))).alias("_p")
@@ -65,16 +73,15 @@ def federate(updates: DataFrame, topic: str = "fraud-model-updates") -> DataFram
 
 
 def run_end_to_end_federation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shards, local models, published updates, rounds and report figures."""
+    """Shards, local models, published updates, rounds and report figures.
+
+    Every run starts a federation of its own, with its topic and history."""
     shards = prepared_shards(spark, data_dir)
     updates = node_updates(shards)
-    topic_dir = output_dir(spark, data_dir, "e2e_topic")
-    publish_updates(updates, topic_dir)
-    rounds = federate(updates).checkpoint()
-    history = output_dir(spark, data_dir, "e2e_history")
-    append_new_rounds(rounds.select(
-        "topic", "round", "accuracy", "participating_nodes", "timestamp", "total_samples", "weights", "intercept"
-    ), history)
+    folder = output_dir(spark, data_dir, f"end_to_end/{uuid.uuid4().hex}")
+    publish_updates(updates, f"{folder}/topic")
+    rounds = materialize(rounds_and_pending(decode_updates(read_topic(spark, f"{folder}/topic"))))
+    append_new_rounds(rounds, f"{folder}/history")
     return rounds.select(
         "round",
         "participating_nodes",
@@ -112,7 +119,7 @@ def run_iterative_federated_training(
     """Federated training with the global model sent back every round.
 
     Each round, every agency starts from the current global model and takes
-    ``local_steps`` damped Newton steps on its own shard; the new global model
+    ``local_steps`` Newton steps on its own shard; the new global model
     is the sample-weighted average of the local models.  The global model is
     then scored on all rows.  Columns: round, weights, intercept,
     total_samples, accuracy (global model on all agencies' rows), mean_loss.

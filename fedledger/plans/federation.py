@@ -298,8 +298,8 @@ def rounds_by_day(rounds: DataFrame) -> DataFrame:
     day = F.date_from_unix_date(F.floor(F.col("timestamp") / F.lit(86_400_000)).cast("int"))
     agg = rounds.groupBy("topic", day.alias("day")).agg(
         F.count(F.lit(1)).alias("rounds"),
-        F.sum(F.col("total_samples").cast("decimal(20,0)")).try_cast("long").alias("samples"),
-        F.sum(F.col("total_samples").cast("double") * F.col("accuracy")).alias("_wa"),
+        F.sum("exact_samples").alias("samples"),
+        F.sum(F.col("exact_samples").cast("double") * F.col("accuracy")).alias("_wa"),
     )
     return agg.select(
         "topic",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fedledger.operators.rounds import assign_rounds
 from fedledger.plans.federation import append_new_rounds, rounds_of
 from fedledger.plans.prepare import prepared_shards
-from fedledger.plans.training import node_updates, publish_updates
+from fedledger.plans.training import node_updates, publish_updates, read_topic
 from fedledger.session import materialize, output_dir, path_exists, read_table
 from fedledger.sources.update_log import decode_updates
 
@@ -28,8 +28,9 @@ def merge_week(spark: SparkSession, topic: str, history: str) -> None:
 
     All state is in the two folders, so the server may stop between weeks: an
     update without a partner waits in the topic."""
-    if path_exists(spark, topic):
-        append_new_rounds(rounds_of(spark.read.parquet(topic)), history)
+    messages = read_topic(spark, topic)
+    if not messages.isEmpty():
+        append_new_rounds(rounds_of(messages), history)
 
 
 def weekly_federation(shards: DataFrame, topic: str, history: str) -> DataFrame:
@@ -47,7 +48,7 @@ def weekly_federation(shards: DataFrame, topic: str, history: str) -> DataFrame:
         merge_week(spark, topic, history)
     if not path_exists(spark, history):
         return spark.createDataFrame([], WEEKLY_SCHEMA)
-    sent = assign_rounds(decode_updates(spark.read.parquet(topic))).where("round is not null")
+    sent = assign_rounds(decode_updates(read_topic(spark, topic))).where("round is not null")
     weeks = sent.groupBy("topic", "round").agg(
         F.sort_array(F.collect_list(F.struct("msg_offset", (F.col("msg_ts_ms") / _WEEK_MS).cast("int").alias("week"))))
         .getField("week").alias("weeks")

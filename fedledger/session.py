@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import hashlib
 import os
+import shutil
 import tempfile
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_shipped: set[str] = set()
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 # Narrow rows (a key and a few values) that may be sent to every executor.
@@ -71,6 +74,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
+def create_new_file(spark: SparkSession, path: str) -> bool:
+    """Create an empty file; False when it is there already.  Of several callers,
+    also on other machines, one gets True."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(hadoop_path.getParent())
+    if files.getScheme() == "file":  # Hadoop's own local files are checked first and created later
+        return spark._jvm.java.io.File(hadoop_path.toUri().getPath()).createNewFile()
+    try:
+        files.create(hadoop_path, False).close()
+        return True
+    except Py4JJavaError:
+        if files.exists(hadoop_path):
+            return False
+        raise
+
+
 def output_dir(spark: SparkSession, data_dir: str, name: str) -> str:
     """Folder for one job's durable output on one input folder.
 
@@ -87,3 +107,15 @@ def output_dir(spark: SparkSession, data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers of a session, once per application."""
+    import fedledger
+
+    application = spark.sparkContext.applicationId
+    if application not in _shipped:
+        package = os.path.dirname(os.path.abspath(fedledger.__file__))
+        target = os.path.join(tempfile.mkdtemp(prefix="fedledger-package-"), "fedledger_package")
+        spark.sparkContext.addPyFile(shutil.make_archive(target, "zip", os.path.dirname(package), "fedledger"))
+        _shipped.add(application)

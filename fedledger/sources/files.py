@@ -20,7 +20,9 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
 
     A first pass, run when this is called, counts the lines of every split; a
     line's number is its place in its split plus the lines of earlier splits.
-    Should Spark cut the files otherwise on the second pass, the job stops.
+    Should Spark cut the files or pack the splits into tasks otherwise on the
+    second pass, the first or last line of a split gets a place that the split
+    does not have, and the job stops.
     """
     split = ["file_name", "_start", "_length"]
     lines = spark.read.text(path, lineSep="\n").select(
@@ -32,8 +34,8 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     )
     sizes = lines.groupBy(*split).agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
     earlier = Window.partitionBy("file_name").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
-    before = sizes.select(*split, "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    place = F.col("_before") + F.col("_id") - F.col("_first") + 1
+    before = sizes.select(*split, "_n", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    place = F.when(F.col("_id").between(F.col("_first"), F.col("_first") + F.col("_n") - 1), F.col("_before") + F.col("_id") - F.col("_first") + 1)
     moved = F.raise_error(F.lit("the splits of a CSV file changed while it was read; read it again"))
     return lines.join(broadcast_if_small(before), split, "left").select(
         "file_name", F.coalesce(place, moved.cast("long")).alias("line_no"), "line"

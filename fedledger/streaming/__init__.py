@@ -8,11 +8,15 @@ from fedledger.streaming.jobs import (
     run_rejected_updates_stream,
     run_update_receipts_stream,
 )
+from fedledger.streaming.daily import run_daily_robust_rounds
+from fedledger.streaming.scoring import run_live_fraud_scores
 
 __all__ = [
     "run_csv_ingest_stream",
+    "run_daily_robust_rounds",
     "run_federated_rounds_stream",
     "run_fraud_by_step_stream",
+    "run_live_fraud_scores",
     "run_live_kpis",
     "run_rejected_updates_stream",
     "run_update_receipts_stream",
