@@ -20,8 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fedledger.llm.word_cache import WordCache
-from fedledger.llm.workers import ship_library
-from fedledger.session import read_table
+from fedledger.session import read_table, ship_library
 
 #: How texts split into pieces before merging, for the vocabularies of ``byte_bpe_50k``.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

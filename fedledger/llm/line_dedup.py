@@ -170,10 +170,29 @@ def close_lines(lines: DataFrame, max_edits: int) -> DataFrame:
     return both.withColumn("edits", edit_distance(F.col("line_a"), F.col("line_b"), max_edits)).where("edits is not null").select("a", "b", "edits")
 
 
+def lines_near_kept(links: DataFrame, first: DataFrame) -> DataFrame:
+    """``id`` of the lines that are close to a kept line whose ``first`` place is earlier.
+
+    Lines are decided in the order of their places.  In each round those without
+    an undecided earlier neighbour stay, and their later neighbours go.
+    """
+    places = first.select("id", F.struct("first", "id").alias("place"))
+    placed = links.join(places.toDF("a", "place_a"), "a").join(places.toDF("b", "place_b"), "b")
+    in_order = F.col("place_a") < F.col("place_b")
+    open_ = materialize(placed.select(F.when(in_order, F.col("a")).otherwise(F.col("b")).alias("early"), F.when(in_order, F.col("b")).otherwise(F.col("a")).alias("late")))
+    gone = open_.select(F.col("late").alias("id")).limit(0)
+    while not open_.isEmpty():
+        kept = open_.select("early").distinct().join(open_.select(F.col("late").alias("early")), "early", "left_anti")
+        now = materialize(open_.join(kept, "early").select(F.col("late").alias("id")).distinct())
+        gone = gone.union(now)
+        open_ = materialize(open_.join(now.toDF("late"), "late", "left_anti").join(now.toDF("early"), "early", "left_anti"))
+    return gone
+
+
 def repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20) -> DataFrame:
     """Decide for every line of ``docs(doc_id, text)`` whether to keep it.
 
-    A line goes if an equal line, or one within ``max_edits``, stands earlier:
+    A line goes if an equal line, or a kept one within ``max_edits``, stands earlier:
     in a smaller ``doc_id`` (null first), or before it in the same document.
     Lines of fewer than ``min_chars`` characters go only if an equal one stands
     earlier, as a few edits make another word of them.  Blank lines part
@@ -189,13 +208,11 @@ def _decisions(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     """``repeated_lines`` with the ``text_id`` that tells texts of one ``doc_id`` apart."""
     lines = lines_of(docs)
     first = materialize(lines.groupBy("id", "check").agg(F.min(F.struct("doc_id", "text_id", "line_no")).alias("first")))
-    links = close_lines(lines.where((F.char_length("line") >= min_chars) & _written()), max_edits)
-    both = links.select("a", "b").union(links.select("b", "a")).toDF("id", "other")
-    around = both.join(first.select(F.col("id").alias("other"), F.col("first").alias("before")), "other")
-    around = around.groupBy("id").agg(F.count(F.lit(1)).alias("n_links"), F.min("before").alias("before"))
-    kinds = first.join(around, "id", "left").select(
-        "id", "check", "first", F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        (F.isnull("before") | (F.col("first") < F.col("before"))).alias("leads"),
+    links = materialize(close_lines(lines.where((F.char_length("line") >= min_chars) & _written()), max_edits))
+    counts = links.select("a").union(links.select("b")).toDF("id").groupBy("id").agg(F.count(F.lit(1)).alias("n_links"))
+    gone = lines_near_kept(links, first).withColumn("leads", F.lit(False))
+    kinds = first.join(counts, "id", "left").join(gone, "id", "left").select(
+        "id", "check", "first", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("leads", F.lit(True)).alias("leads")
     )
     own = F.struct("doc_id", "text_id", "line_no")
     return lines.select("doc_id", "text_id", "line_no", "id", "check").join(kinds, ["id", "check"]).select(

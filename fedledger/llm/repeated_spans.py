@@ -24,8 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fedledger.llm.workers import ship_library
-from fedledger.session import materialize, read_table
+from fedledger.session import materialize, read_table, ship_library
 
 SEED_BYTES = 64
 BLOCK_STARTS = 8

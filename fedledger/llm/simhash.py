@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 
 from fedledger.llm.components import connected_components
 from fedledger.llm.word_cache import text_chunks
-from fedledger.llm.workers import ship_library
-from fedledger.session import materialize, read_table
+from fedledger.session import materialize, read_table, ship_library
 
 #: Coordinates form this many groups more than the largest bit distance.
 EQUAL_GROUPS = 3

@@ -20,8 +20,7 @@ from pyspark.sql.types import LongType
 from tokenizers import Tokenizer
 
 from fedledger.llm.word_cache import WordCache
-from fedledger.llm.workers import ship_library
-from fedledger.session import read_table, work_dir
+from fedledger.session import read_table, ship_library, work_dir
 
 #: ``monotonically_increasing_id`` keeps the partition number above this bit.
 _PARTITION_BIT = 33

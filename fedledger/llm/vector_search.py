@@ -15,8 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fedledger.llm.workers import ship_library
-from fedledger.session import materialize, read_table
+from fedledger.session import materialize, read_table, ship_library
 
 #: Vectors that the parts are learned from, at most.
 SAMPLE_ROWS = 8_000

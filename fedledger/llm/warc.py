@@ -15,8 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fedledger.llm.workers import ship_library
-from fedledger.session import read_table, work_dir
+from fedledger.session import read_table, ship_library, work_dir
 
 VERSION = "WARC/1.1"
 _BREAK = "\r\n"

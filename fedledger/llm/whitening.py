@@ -19,8 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fedledger.llm.workers import ship_library
-from fedledger.session import read_table
+from fedledger.session import read_table, ship_library
 
 #: Vectors are turned to integers in these steps, shifted by ``OFFSET``.
 STEPS = 1024

@@ -140,6 +140,21 @@ def test_texts_that_share_an_id_lose_their_own_lines_only(spark):
     assert got == ["one\ntwo", "seen before", "three\nfour\nfive"]
 
 
+def test_lines_go_only_beside_a_kept_line(spark):
+    random.seed(8)
+    base = "a line that changes step by step until nothing of it is left"
+    chain = [base] + [base[:-2 * i] + "#" * 2 * i for i in range(1, 8)]
+    mixed = ["".join(random.choice("ab") for _ in range(21)) for _ in range(300)]
+    lines = chain + mixed + chain[2:4]
+    docs = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "doc_id long, text string")
+    kept = []
+    for line in lines:
+        if not any(levenshtein(line, k) <= 2 for k in kept):
+            kept.append(line)
+    got = sorted((r.doc_id, r.keep) for r in line_dedup.repeated_lines(docs).collect())
+    assert [lines[i] for i, keep in got if keep] == kept and len(kept) > 10
+
+
 def test_short_lines_are_compared_for_equality(spark):
     docs = spark.createDataFrame([(1, "Menu\n\nHome"), (2, "Menu\n\nHomes"), (3, "Menu"), (4, "")], "doc_id long, text string")
     got = {(r.doc_id, r.line_no): r.keep for r in line_dedup.repeated_lines(docs).collect()}
