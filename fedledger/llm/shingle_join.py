@@ -5,11 +5,12 @@ shingles stand in inverted lists, and the lists are divided: the short ones are
 merged by counting, the long ones only looked up for documents that occurred
 often enough in the short ones to reach T at all.
 
-Most shingles stand in few documents, and their lists are merged by a grouped
-count over the whole corpus.  Shingles that many documents have left over when
-all rarer ones are used up mark families of near copies.  Each family is searched
-in blocks of bounded size, where documents that are already connected are not
-compared again, so that no family is written out as pairs.
+Documents are brought together by their rarest shingles.  Most of these stand in
+few documents, and a grouped count tells which pairs can be similar at all.
+Rare shingles that many documents share mark near copies.  Both form families,
+which are then searched through their inverted lists in blocks of bounded size.
+Documents that are already connected are not compared again there, so that no
+family is written out as pairs.
 """
 
 from __future__ import annotations
@@ -20,22 +21,24 @@ from math import log
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fedledger.llm.components import connected_components
 from fedledger.llm.word_cache import text_chunks
-from fedledger.llm.workers import ship_library
-from fedledger.session import broadcast_if_small, materialize, read_table
+from fedledger.session import broadcast_if_small, materialize, read_table, ship_library
 
-#: A list with more documents makes these a family.
-LONG_LIST = 64
+#: A list of a common shingle with more documents makes these a family.
+LONG_LIST = 128
 #: Shingles in one block of a family, about 32 MB.
 BLOCK_SHINGLES = 4_000_000
-#: Lists to look up, and sets to fetch, up to which they are sent to every task.
-BROADCAST_LISTS = 1_000_000
+#: Members of families whose ids are sent to every task; more are joined by shuffling.
+BROADCAST_MEMBERS = 1_000_000
 #: Counters that tell common shingles from rare ones.
-COUNTERS = 1 << 17
+COUNTERS = 1 << 18
+#: Keys from here on are of common shingles, whose lists are spread over so many tasks.
+COMMON = 1 << 56
+SALTS = 64
 #: Cost of merging one entry beside one lookup, which decides how many lists are long.
 MERGE_COST = 0.01
 
@@ -122,19 +125,22 @@ def rare_first(shingles: np.ndarray, levels: np.ndarray) -> np.ndarray:
 
 def list_entries(docs: DataFrame, levels: np.ndarray, words_each: int, percent: int) -> DataFrame:
     """Entries ``key, set_id, size, last`` of the lists that every document must share one of
-    with each similar one; ``last`` is its largest key there."""
+    with each similar one; ``last`` is its largest key there.  Few sets come repeatedly."""
     shared = docs.sparkSession.sparkContext.broadcast(levels)  # one number for each counter, at any input size
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in batches:
-            for part in text_chunks(batch.column("text")):
+            for part in text_chunks(batch["text"]):
                 keys, rows = [np.zeros(0, np.uint64)], []
                 for text in part:
                     found = shingle_set(text, words_each)
-                    if len(found):
+                    set_id = _id_of(found.tobytes())
+                    if len(found) and set_id not in seen:
+                        seen.add(set_id)
                         first = rare_first(found, shared.value)[: prefix_length(len(found), percent)]
                         keys.append(first)
-                        rows.append((_id_of(found.tobytes()), len(found), int(first[-1]), len(first)))
+                        rows.append((set_id, len(found), int(first[-1]), len(first)))
                 columns = np.array(rows, np.int64).reshape(-1, 4)
                 ids, sizes, lasts = (np.repeat(columns[:, i], columns[:, 3]) for i in range(3))
                 arrays = [np.concatenate(keys).view(np.int64), ids, sizes, lasts]
@@ -143,28 +149,34 @@ def list_entries(docs: DataFrame, levels: np.ndarray, words_each: int, percent:
     return docs.select("text").mapInArrow(entries, "key long, set_id long, size long, last long")
 
 
-def sets_of(docs: DataFrame, wanted: DataFrame, words_each: int) -> DataFrame:
-    """``set_id``, ``size`` and ``shingles`` (packed) for one document of each wanted ``set_id``.
+def shared_lists(entries: DataFrame) -> DataFrame:
+    """The distinct entries of lists with several sets, with their number ``n`` and the ``least`` set.
 
-    ``wanted`` also names the ``doc_id`` that stands for the set.
+    Lists of rare shingles are found in one exchange by key.  Common shingles
+    have lists of any length, which are spread over several tasks and counted
+    by a grouped aggregation.
     """
+    common = F.col("key") >= COMMON
+    salted = entries.withColumn("salt", F.when(common, F.pmod("set_id", F.lit(SALTS))).otherwise(0)).repartition("key", "salt")
+    counted = salted.dropDuplicates(["key", "salt", "set_id"]).withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("key", "salt")))
+    met = materialize(counted.where((F.col("n") > 1) | common).drop("salt", "n"))
+    lists = met.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("set_id").alias("least")).where("n > 1")
+    return materialize(met.join(lists, "key"))
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, sizes, sets = [], [], []
-            own = zip(batch["set_id"].to_pylist(), batch["size"].to_pylist())
-            for part in text_chunks(batch["text"]):
-                for text in part:
-                    (set_id, size), found = next(own), shingle_set(text, words_each).tobytes()
-                    if _id_of(found) == set_id:  # another row with that doc_id may hold another text
-                        ids.append(set_id)
-                        sizes.append(size)
-                        sets.append(found)
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(sets, pa.binary())], ["set_id", "size", "shingles"])
 
-    named = broadcast_if_small(wanted.select(F.col("doc_id").alias("named"), "set_id", "size"), BROADCAST_LISTS)
-    found = docs.join(named, docs["doc_id"].eqNullSafe(named["named"])).select("set_id", "size", "text")
-    return found.mapInArrow(pack, "set_id long, size long, shingles binary").dropDuplicates(["set_id"])
+def likely_pairs(short: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` that occur together in enough short lists to be similar.
+
+    Of two sets, the one with the smaller ``last`` key meets the other in all its
+    lists that both belong to.  Its unlisted shingles may all be common as well.
+    Pairs that also meet in a long list may be missing.
+    """
+    a, b = (short.select("key", *[F.col(c).alias(f"{c}_{side}") for c in ("set_id", "size", "last")]) for side in "ab")
+    met = a.join(b, "key").where(f"set_id_a < set_id_b and 100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)")
+    counted = met.groupBy("set_id_a", "set_id_b", "size_a", "size_b", "last_a", "last_b").agg(F.count(F.lit(1)).alias("n"))
+    needed = F.ceil(percent * (F.col("size_a") + F.col("size_b")) / (100 + percent))
+    unlisted = F.ceil(percent * F.expr("if(last_a <= last_b, size_a, size_b)") / 100) - 1
+    return counted.where(F.col("n") + unlisted >= needed).select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b"))
 
 
 class InvertedLists:
@@ -226,68 +238,48 @@ def connect(left: list[np.ndarray], right: list[np.ndarray] | None, percent: int
     return links
 
 
-def family_links(families: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def family_links(docs: DataFrame, members: DataFrame, words_each: int, percent: int) -> DataFrame:
     """Links ``a, b`` that connect the similar sets of each family.
 
-    ``families(set_id, family)`` is cut into blocks of bounded size by set, and
-    every two blocks of a family meet in one group.
+    ``members(doc_id, set_id, size, family)`` names a document for each set.  A
+    family is cut into blocks of bounded size, and every two of its blocks meet
+    in one group.
     """
-    held = materialize(sets.join(families, "set_id"))
-    blocks = held.groupBy("family").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("blocks"))
-    own = F.pmod(F.xxhash64("set_id"), F.col("blocks"))
-    placed = held.join(broadcast_if_small(blocks), "family").withColumn("own", own)
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    met = placed.withColumn("other", other).select(
-        "set_id", "shingles", "family", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")
-    )
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for batch in batches:
+            kept, sets, ids = [], [], batch["set_id"].to_pylist()
+            for part in text_chunks(batch["text"]):
+                for text in part:
+                    found, at = shingle_set(text, words_each).tobytes(), len(sets)
+                    # Another row with that doc_id may hold another text, or the same again.
+                    wanted = _id_of(found) == ids[at] and ids[at] not in seen
+                    seen.update(ids[at : at + wanted])
+                    kept.append(wanted)
+                    sets.append(found if wanted else None)
+            yield pa.RecordBatch.from_arrays([batch["set_id"], batch["family"], batch["own"], batch["blocks"], pa.array(sets, pa.binary())], ["set_id", "family", "own", "blocks", "shingles"]).filter(pa.array(kept, pa.bool_()))
 
     def search(table: pa.Table) -> pa.Table:
-        table = table.sort_by("set_id")
-        ids, own, first = table["set_id"].to_numpy(), table["own"].to_numpy(), table["i"][0].as_py()
-        sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in table["shingles"]]
-        left, right = np.flatnonzero(own == first), np.flatnonzero(own != first)
-        one_block = first == table["j"][0].as_py()
-        found = connect([sets[i] for i in left], None if one_block else [sets[i] for i in right], percent)
-        places = np.array(found, np.int64).reshape(-1, 2)
-        ids = ids[np.concatenate([left, right])]
+        first, last = table["i"][0].as_py(), table["j"][0].as_py()
+        sets = {(r["own"], r["set_id"]): r["shingles"] for r in table.select(["own", "set_id", "shingles"]).to_pylist()}
+        names = sorted(sets, key=lambda name: (name[0] != first, name))
+        held = [np.frombuffer(sets[name], np.uint64) for name in names]
+        split = sum(own == first for own, _ in names)
+        found = connect(held, None, percent) if first == last else connect(held[:split], held[split:], percent)
+        places, ids = np.array(found, np.int64).reshape(-1, 2), np.array([set_id for _, set_id in names], np.int64)
         return pa.table({"a": ids[places[:, 0]], "b": ids[places[:, 1]]})
 
-    return met.groupBy("family", "i", "j").applyInArrow(search, "a long, b long")
-
-
-def similar_pairs(short: DataFrame, families: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a, b`` of different families that occur in enough common short lists.
-
-    Of two sets, the one with the smaller ``last`` key shares each of its listed
-    shingles only through these lists.  All its others may be common as well.
-    """
-    placed = short.join(families, "set_id", "left").withColumn("family", F.coalesce("family", "set_id"))
-    a, b = (placed.select("key", *[F.col(c).alias(f"{c}_{side}") for c in ("set_id", "size", "last", "family")]) for side in "ab")
-    met = a.join(b, "key").where(
-        f"set_id_a < set_id_b and family_a <> family_b and 100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)"
+    blocks = members.groupBy("family").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("blocks"))
+    placed = members.join(blocks, "family").select(
+        F.col("doc_id").alias("named"), "set_id", "family", "blocks", F.pmod(F.xxhash64("set_id"), F.col("blocks")).alias("own")
     )
-    counted = met.groupBy("set_id_a", "set_id_b", "size_a", "size_b", "last_a", "last_b").agg(F.count(F.lit(1)).alias("n"))
-    needed = F.ceil(percent * (F.col("size_a") + F.col("size_b")) / (100 + percent))
-    size = F.expr("if(last_a <= last_b, size_a, size_b)")
-    unlisted = F.ceil(percent * size / 100) - 1
-    return counted.where(F.col("n") + unlisted >= needed).select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b"))
-
-
-def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` whose sets are ``percent`` similar."""
-
-    @F.arrow_udf("boolean")
-    def similar(left: pa.Array, right: pa.Array) -> pa.Array:
-        found = []
-        for x, y in zip(left, right):
-            x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (x, y))
-            common = len(np.intersect1d(x, y, assume_unique=True))
-            found.append(100 * common >= percent * (len(x) + len(y) - common))
-        return pa.array(found, pa.bool_())
-
-    x = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("x"))
-    y = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("y"))
-    return pairs.join(x, "a").join(y, "b").where(similar("x", "y")).select("a", "b")
+    texts = docs.join(broadcast_if_small(placed, BROADCAST_MEMBERS), docs["doc_id"].eqNullSafe(F.col("named"))).select("set_id", "family", "own", "blocks", "text")
+    packed = texts.mapInArrow(pack, "set_id long, family long, own long, blocks long, shingles binary")
+    met = packed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
+        "set_id", "family", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "shingles"
+    )
+    return met.groupBy("family", "i", "j").applyInArrow(search, "a long, b long")
 
 
 def similar_documents(docs: DataFrame, words_each: int = 5, percent: int = 80) -> DataFrame:
@@ -308,16 +300,12 @@ def similar_documents(docs: DataFrame, words_each: int = 5, percent: int = 80) -
     distinct = materialize(marked.where("size > 0").groupBy("set_id", "size").agg(F.min("doc_id").alias("doc_id")))
 
     levels = common_counters(docs, words_each)
-    entries = materialize(list_entries(docs, levels, words_each, percent).distinct())
-    lists = entries.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("set_id").alias("least")).where("n > 1")
-    shared = materialize(entries.join(broadcast_if_small(lists, BROADCAST_LISTS), "key"))
-
-    chained = connected_components(shared.where(F.col("n") > LONG_LIST).select(F.col("set_id").alias("a"), F.col("least").alias("b")))
-    families = materialize(chained.select(F.col("node").alias("set_id"), F.col("root").alias("family")))
-    pairs = materialize(similar_pairs(shared.where(F.col("n") <= LONG_LIST), families, percent))
-    wanted = pairs.select("a").union(pairs.select("b")).union(families.select("set_id")).toDF("set_id").distinct()
-    sets = materialize(sets_of(docs, distinct.join(wanted, "set_id"), words_each))
-    links = verified(pairs, sets, percent).union(family_links(families, sets, percent))
+    shared = shared_lists(list_entries(docs, levels, words_each, percent))
+    long = (F.col("key") >= COMMON) & (F.col("n") > LONG_LIST)
+    chained = shared.where(long).select(F.col("set_id").alias("a"), F.col("least").alias("b"))
+    families = connected_components(chained.union(likely_pairs(shared.where(~long), percent)))
+    members = materialize(distinct.join(families.toDF("set_id", "family"), "set_id"))
+    links = family_links(docs, members, words_each, percent)
 
     roots = connected_components(links)
     linked = distinct.join(roots, distinct["set_id"] == roots["node"], "left").withColumn("root", F.coalesce("root", "set_id"))
