@@ -19,19 +19,15 @@ from math import floor, log
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fedledger.llm.word_cache import text_chunks
-from fedledger.llm.workers import ship_library
-from fedledger.operators.positions import ordered_positions
-from fedledger.session import materialize, read_table
+from fedledger.session import materialize, read_table, ship_library
 
 BUCKETS = 10_000
 #: Longer words stand in the dictionary under a short number.
 LONG_WORD = 64
-#: Documents ranked in one task.
-RANKED_TOGETHER = 10_000
 
 # Bytes that end a word become spaces, and A-Z become a-z.
 _PLAIN = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256)).lower()
@@ -158,12 +154,21 @@ def resample(docs: DataFrame, target: DataFrame, seed: int = 7, percent: int = 2
     h = F.conv(F.substring(F.sha2(F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), 256), 1, 8), 16, 10).cast("long")
     noise = F.floor(-1000 * F.log(-F.log((h + 0.5) / 4294967296)))
     n_features = F.when(F.col("n_words") > 0, 2 * F.col("n_words") - 1).otherwise(0).cast("long")
-    scored = materialize(own.select("doc_id", n_features.alias("n_features"), weight("buckets").alias("weight"), (F.col("n_words") >= min_words).alias("long_enough")))
-    scored = scored.withColumn("score", F.col("weight") + noise)
-    ranked = ordered_positions(scored.where("long_enough").withColumn("last_first", -F.col("score")), "last_first", tiebreak=["doc_id"], size_col="n", bucket_rows=RANKED_TOGETHER)
-    drawn = F.when(F.col("position") < F.floor(percent * F.col("n") / 100), F.col("position") + 1)
-    columns = ["doc_id", "n_features", "weight", "score"]
-    return ranked.select(*columns, drawn.alias("rank")).union(scored.where("not long_enough").select(*columns, F.lit(None).cast("long")))
+    scored = materialize(
+        own.select("doc_id", n_features.alias("n_features"), weight("buckets").alias("weight"), (F.col("n_words") >= min_words).alias("long_enough"))
+        .withColumn("score", F.col("weight") + noise)
+    )
+    # Scores are thousandths of logarithms, so there are some ten thousand values at any input size.
+    sizes = scored.where("long_enough").groupBy("score").count().orderBy(F.desc("score")).collect()
+    wanted, before, starts = percent * sum(r["count"] for r in sizes) // 100, 0, []
+    for r in sizes:
+        if before < wanted:
+            starts.append((r["score"], True, before))
+        before += r["count"]
+    starts = docs.sparkSession.createDataFrame(starts, "score long, long_enough boolean, before long")
+    place = F.col("before") + F.row_number().over(Window.partitionBy("score", "long_enough").orderBy("doc_id"))
+    ranked = scored.join(F.broadcast(starts), ["score", "long_enough"], "left").withColumn("place", place.cast("long"))
+    return ranked.select("doc_id", "n_features", "weight", "score", F.when(F.col("place") <= wanted, F.col("place")).alias("rank"))
 
 
 def run_resample_documents(spark: SparkSession, data_dir: str) -> DataFrame:

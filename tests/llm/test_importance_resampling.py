@@ -36,7 +36,7 @@ def expected(rows, target):
     return sorted((d, *v[:3], ranks.get(d)) for d, v in out.items())
 
 
-def test_draw_equals_a_plain_version(spark, monkeypatch):
+def test_draw_equals_a_plain_version(spark):
     rng = random.Random(4)
     words = [f"wörd{i}" for i in range(60)] + ["A", "b2", "x" * 300, " ", "日本"]
     rows = [(i, rng.choice([" ", "-", "\n"]).join(rng.choices(words, k=rng.randrange(60)))) for i in range(300)]
@@ -44,7 +44,6 @@ def test_draw_equals_a_plain_version(spark, monkeypatch):
     target = [" ".join(rng.choices(words[:9], k=30)) for _ in range(20)] + [None]
     docs = spark.createDataFrame([(i, t, 0) for i, t in rows], "doc_id long, text string, score int").repartition(3)
     wanted = spark.createDataFrame([("a", t) for t in target], "item_id string, text string")
-    monkeypatch.setattr(resampling, "RANKED_TOGETHER", 50)
     got = resampling.resample(docs, wanted)
     assert got.columns == ["doc_id", "n_features", "weight", "score", "rank"]
     assert sorted(tuple(r) for r in got.collect()) == expected(rows, target)

@@ -74,7 +74,7 @@ def test_toxicity_of_held_out_texts(spark):
     rows += [(1000, None, 0), (1001, "", 0)]
     table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     index = toxicity.fit_examples(table.select("doc_id", "text"), table.where(~toxicity.held_out("doc_id")).select("doc_id", "toxic"))
-    scored = table.where(toxicity.held_out("doc_id") | F.col("doc_id").isin(1000, 1001)).select("toxic", toxicity.toxicity(spark, "text", index)["score"].alias("score")).collect()
+    scored = table.where(toxicity.held_out("doc_id") | F.col("doc_id").isin(1000, 1001)).select("toxic", toxicity.toxicity(spark, "doc_id", "text", index)["score"].alias("score")).collect()
     assert all((r.score >= 0.5) == bool(r.toxic) and 0 <= r.score <= 1 for r in scored)
 
 
@@ -85,31 +85,47 @@ def test_toxic_terms_may_be_commoner_without_labels(spark):
     rows = [(i, " ".join(random.choices(filler, k=20) + ["grublet"] * (i % 10 == 0 or i >= 400)), int(i % 10 == 0)) for i in range(1000)]
     table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     index = toxicity.fit_examples(table.select("doc_id", "text"), table.where("doc_id < 400").select("doc_id", "toxic"))
-    score = toxicity.toxicity(spark, "text", index)["score"]
+    score = toxicity.toxicity(spark, "doc_id", "text", index)["score"]
     assert table.where("doc_id >= 400").agg(F.min(score)).first()[0] >= 0.5
 
 
+def test_scores_without_labels_or_documents(spark):
+    docs = spark.createDataFrame([(1, "some words"), (None, None), (1, "other words")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 7), (None, 1), (9, 1)], "doc_id long, toxic int")
+    for known in (labels, labels.limit(0)):
+        index = toxicity.fit_examples(docs, known)
+        scores = [r.s for r in docs.select(toxicity.toxicity(spark, "doc_id", "text", index)["score"].alias("s")).collect()]
+        assert len(scores) == 3 and all(0 <= s <= 1 for s in scores)
+
+
 def test_texts_without_insults_have_nearest_examples(spark):
     # The insult and filler are made up for the test.
     rows = [(i, f"rare{chr(97 + i)} common " + ("grublet" if i < 5 else "fine"), int(i < 5)) for i in range(20)]
     table = spark.createDataFrame(rows + [(20, "raren", None), (21, "rareb", None)], "doc_id long, text string, toxic int")
     index = toxicity.fit_examples(table.select("doc_id", "text"), table.where("toxic is not null").select("doc_id", "toxic"))
-    found = table.where("toxic is null").select("doc_id", toxicity.toxicity(spark, "text", index, 1).alias("found")).collect()
+    found = table.where("toxic is null").select("doc_id", toxicity.toxicity(spark, "doc_id", "text", index, 1).alias("found")).collect()
     assert {r.doc_id: r.found.evidence for r in found} == {20: [13], 21: [1]}
 
 
 def test_block_maxima_do_not_change_the_nearest():
-    rng = random.Random(3)
-    terms = [f"t{i}" for i in range(12)]
-    idf = {t: rng.uniform(1, 5) for t in terms}
-    examples = [(i, i % 2, {t: rng.randint(1, 4) for t in rng.sample(terms, rng.randint(0, 4))}) for i in range(700)]
-    index = toxicity.ExampleIndex.build(examples, idf, {0: 350, 1: 350})
-    held = [toxicity._unit(c, idf) for _, _, c in examples if c]
-    for _ in range(30):
-        counts = {t: 1 for t in rng.sample(terms, 3)}
-        query = toxicity._unit(counts, idf)
-        cosines = sorted((sum(w * v.get(t, 0) for t, w in query.items()) for v in held), reverse=True)[:9]
-        assert np.allclose([s for s, _ in index.nearest(counts, 9)], cosines)
+    rng = np.random.default_rng(3)
+    texts = [" ".join(f"w{chr(97 + x % 26)}{chr(97 + x // 26)}" for x in rng.zipf(1.4, rng.integers(0, 40)) % 600) for _ in range(700)]
+    counter = toxicity.TermCounter()
+    counts = [counter.count(t) for t in texts]
+    vocabulary = np.unique(np.concatenate([terms for terms, _ in counts]))
+    idf = rng.uniform(0.1, 5, len(vocabulary))
+    index = toxicity.ExampleIndex.build(np.arange(700), np.arange(700) % 2, counts, vocabulary, idf, {0: 350, 1: 350})
+    vectors = np.zeros((700, len(vocabulary)))
+    for row, (terms, n) in zip(vectors, counts):
+        places = np.searchsorted(vocabulary, terms)
+        row[places] = toxicity._unit(places, n, idf)
+    assert len(index.rows) and len(index.posting_example)
+    known = toxicity.TermCounter(vocabulary)
+    for i, near in enumerate(index.nearest([known.count(t) for t in texts], list(range(700)), 9)):
+        cosines = vectors @ vectors[i]
+        cosines[i] = 0  # a text is not its own neighbour
+        best = np.sort(cosines[cosines > 1e-9])[::-1][:9]
+        assert np.allclose([s for s, _ in near], best, atol=1e-6) and i not in {index.ids[j] for _, j in near}
 
 
 def test_pipeline_keeps_clean_documents(spark, sf_small):
@@ -123,6 +139,20 @@ def test_pipeline_keeps_clean_documents(spark, sf_small):
     assert whole > 0 and out.where("decoded is null or (decoded = '') <> (size(ids) = 0)").count() == 0
 
 
+def test_stages_decide_by_text_not_by_id(spark, tmp_path):
+    import corpus_pipeline
+
+    passage = " ".join(f"item{i}" for i in range(15))
+    spark.createDataFrame([("b1", passage)], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    clean = [" ".join(f"{name}{i}" for i in range(30)) for name in ("one", "two", "three")]
+    rows = [(None, clean[0]), (None, f"before {passage} after"), (7, clean[1]), (7, clean[2]), (8, clean[2]), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.remove_benchmark_documents(spark, docs, str(tmp_path)).collect()
+    assert sorted(map(str, left)) == sorted(str(r) for r in docs.collect() if "item3" not in (r.text or ""))
+    left = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, str(tmp_path)).collect()
+    assert sorted(str(r.text) for r in left) == sorted({str(t) for _, t in rows})
+
+
 def test_library_does_without_these_operators():
     code = "import sys; sys.modules['fedledger.llm'] = None; import fedledger.plans.training, fedledger.streaming"
     root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
