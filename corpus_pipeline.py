@@ -17,9 +17,12 @@ from fedledger.session import read_table, work_dir
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that look toxic beside their nearest labelled examples."""
+    """Drop documents that look toxic beside their nearest labelled examples.
+
+    Every row is decided by its own text; null and repeated ids do not matter.
+    """
     index = toxicity.fit_examples(docs, read_table(spark, sf_dir, "labels"))
-    scored = docs.withColumn("_toxicity", toxicity.toxicity(spark, "text", index)["score"])
+    scored = docs.withColumn("_toxicity", toxicity.toxicity(spark, "doc_id", "text", index)["score"])
     return scored.where("_toxicity < 0.5").select(docs.columns)
 
 
@@ -29,17 +32,23 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
-    groups = simhash.near_duplicates(docs)
-    kept = groups.where("doc_id = component_id or component_id is null").select("doc_id").distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
+    """Keep the first document of each group of near duplicates.
+
+    A document is an id with its text: ids may be null or repeat.  Rows that repeat
+    both are one document and stay together.
+    """
+    document = F.struct("doc_id", F.xxhash64("text").alias("text_id")).alias("doc_id")
+    groups = simhash.near_duplicates(docs.select(document, "text"))
+    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept")).distinct()
+    same = docs["doc_id"].eqNullSafe(kept["kept.doc_id"]) & (F.xxhash64(docs["text"]) == kept["kept.text_id"])
+    return docs.join(kept, same, "left_semi")
 
 
 def remove_benchmark_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark item."""
+    """Drop texts that hold a passage of a benchmark item, whatever their ids."""
     found = decontamination.find_passages(docs, read_table(spark, sf_dir, "benchmark"))
-    tainted = found.where("n_hit > 0").select("doc_id").distinct()
-    return docs.join(tainted, docs["doc_id"].eqNullSafe(tainted["doc_id"]), "left_anti")
+    tainted = found.where("n_hit > 0").select("text_key").distinct()
+    return docs.join(tainted, F.sha2(F.coalesce(docs["text"], F.lit("")), 256) == tainted["text_key"], "left_anti")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
