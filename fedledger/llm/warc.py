@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from fedledger.session import read_table, ship_library, work_dir
 
 VERSION = "WARC/1.1"
+_READABLE = ("WARC/1.0", VERSION)
 _BREAK = "\r\n"
 _END = "\r\n\r\n"
 _RECORD_FIELDS = "record_id string, concurrent_to string, type string, target_uri string, payload_digest string, length long, content binary"
@@ -106,29 +107,36 @@ def parse_records(blocks: Iterator[bytes]) -> Iterator[dict]:
             if not fill(len(data) + 1):
                 raise ValueError("a WARC record ends inside its headers")
         head = data[:end].decode("utf-8").split(_BREAK)
-        if head[0] != VERSION:
+        if head[0] not in _READABLE:
             raise ValueError(f"no WARC record starts here: {head[0][:40]!r}")
-        headers = dict(line.split(": ", 1) for line in head[1:])
-        start, length = end + 4, int(headers["Content-Length"])
+        headers = {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in head[1:])}
+        start, length = end + 4, int(headers["content-length"])
         if not fill(start + length + 4):
             raise ValueError("a WARC record is cut off")
         yield {
-            "record_id": headers["WARC-Record-ID"], "concurrent_to": headers.get("WARC-Concurrent-To"), "type": headers["WARC-Type"],
-            "target_uri": headers.get("WARC-Target-URI"), "payload_digest": headers.get("WARC-Payload-Digest"),
+            "record_id": headers["warc-record-id"], "concurrent_to": headers.get("warc-concurrent-to"), "type": headers["warc-type"],
+            "target_uri": headers.get("warc-target-uri"), "payload_digest": headers.get("warc-payload-digest"),
             "length": length, "content": bytes(data[start : start + length]),
         }
         del data[: start + length + 4]
 
 
-def _unzipped(content: pa.Buffer) -> Iterator[bytes]:
+def unzipped(content: pa.Buffer | bytes) -> Iterator[bytes]:
+    """The content of a gzip file, which may have one member or one for each record."""
     view, unzip = memoryview(content), zlib.decompressobj(wbits=31)
     for at in range(0, len(view), _READ_BYTES // 8):
-        yield unzip.decompress(view[at : at + _READ_BYTES // 8])
-    yield unzip.flush()
+        block = view[at : at + _READ_BYTES // 8]
+        while len(block):
+            if unzip.eof:
+                unzip = zlib.decompressobj(wbits=31)
+            yield unzip.decompress(block)
+            block = block[len(block) - len(unzip.unused_data) :]
+    if len(view) and not unzip.eof:
+        raise ValueError("a compressed archive is cut off")
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Every record of the archives in a folder."""
+    """Every record of the archives in a folder, of version 1.0 or 1.1."""
     ship_library(spark)
     names = [f.split()[0] for f in _RECORD_FIELDS.split(", ")]
 
@@ -137,7 +145,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for file in batch.column("content"):
                 rows, size = [], 0
-                for record in parse_records(_unzipped(file.as_buffer())):
+                for record in parse_records(unzipped(file.as_buffer())):
                     rows.append(record)
                     size += record["length"]
                     if size > 8 * _READ_BYTES or len(rows) == 10_000:
@@ -170,7 +178,7 @@ def run_archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every page, read the archives back and describe each capture."""
     path = f"{work_dir(spark)}/warc/{uuid.uuid4().hex}"
     write_archive(read_table(spark, data_dir, "pages"), path, captured_at="2026-03-01T00:00:00Z")
-    field = lambda name: F.nullif(F.regexp_extract(F.col("metadata.content").cast("string"), rf"(?m)^{name}: (\d+)", 1), F.lit("")).cast("long")
+    field = lambda name: F.nullif(F.regexp_extract(F.col("metadata.content").cast("string"), rf"(?m)^{name}: (-?\d+)", 1), F.lit("")).cast("long")
     return assemble_captures(read_records(spark, path)).select(
         field("page-id").alias("page_id"),
         field("payload-bytes").alias("payload_bytes"),

@@ -1,6 +1,7 @@
 """Sharding, vector search, web archives, toxicity and the whole pipeline."""
 
 import base64
+import gzip
 import hashlib
 import os
 import random
@@ -8,6 +9,7 @@ import subprocess
 import sys
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from fedledger.llm import sharding, toxicity, vector_search, warc
@@ -63,6 +65,25 @@ def test_pages_come_back_from_the_archive(spark, tmp_path):
         assert record.request.content.startswith(b"GET ")
 
 
+def test_archives_with_a_member_for_each_record_are_read_in_full(spark, tmp_path):
+    # The records are made up for the test.
+    record = "WARC/1.{}\r\nwarc-type:response\r\nWARC-Record-ID: <{}>\r\nContent-Length: {}\r\n\r\n{}\r\n\r\n"
+    texts = [random.Random(i).randbytes(size).hex() for i, size in enumerate((0, 5, 400_000, 60, 200_000, 1))]
+    members = [gzip.compress(record.format(i % 2, i, len(t), t).encode()) for i, t in enumerate(texts)]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(members))
+    got = {r.record_id: bytes(r.content).decode() for r in warc.read_records(spark, str(tmp_path)).collect()}
+    assert got == {f"<{i}>": t for i, t in enumerate(texts)}
+    with pytest.raises(ValueError, match="cut off"):
+        list(warc.unzipped(b"".join(members)[:-9]))
+
+
+def test_archived_pages_keep_negative_ids(spark, tmp_path):
+    rows = [(-5, "u", "same"), (3, "v", "same"), (-7, "w", None), (0, None, "")]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    got = {r.page_id: (r.payload_bytes, r.record_type, r.refers_to) for r in warc.run_archive_pages(spark, str(tmp_path)).collect()}
+    assert got == {-5: (4, "response", None), 3: (4, "revisit", -5), -7: (0, "response", None), 0: (0, "revisit", -7)}
+
+
 def test_toxicity_of_held_out_texts(spark):
     # Insults and filler are made up for the test.
     random.seed(2)
