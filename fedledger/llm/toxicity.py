@@ -33,7 +33,7 @@ EXAMPLES_PER_LABEL = 2_000
 #: that others gain.
 PLAIN_WEIGHT = 0.01
 NEIGHBOURS = 15
-BLOCK = 64
+BLOCK = 512
 #: Terms in at least this share of the examples stand in the matrix.
 FREQUENT = 1 / 16
 #: Texts that multiply it at once.
