@@ -298,10 +298,10 @@ def fit_examples(docs: DataFrame, labels: DataFrame, seed: int = 0) -> ExampleIn
 
     schema = pa.schema([("doc_id", pa.int64()), ("toxic", pa.int32()), ("terms", pa.binary())])
     # One task holds the examples, whose number is bounded; the driver gets the finished index.
-    found = examples.select(F.col("doc_id").cast("long"), "toxic", "terms").repartition(1).mapInArrow(build, "index binary").first()
-    if found is None:  # no labelled document at all
+    found = examples.select(F.col("doc_id").cast("long"), "toxic", "terms").repartition(1).mapInArrow(build, "index binary").toArrow()["index"]
+    if not len(found):  # no labelled document at all
         return ExampleIndex.build(np.zeros(0, np.int64), np.zeros(0, np.int64), [], vocabulary, idf, labelled)
-    return pickle.loads(found["index"])
+    return pickle.loads(found[0].as_buffer())
 
 
 def _unpacked(terms: pa.Scalar) -> np.ndarray:
