@@ -13,10 +13,11 @@ from __future__ import annotations
 
 import pickle
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import chain, islice
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -52,26 +53,35 @@ class TermCounter(dict):
     """Counts a text's terms: its words in lower case and their stems, by 64-bit hashes.
 
     ``vocabulary``, when given, is a sorted array of the terms to count, which
-    are then named by their places in it.
+    are then named by their places in it.  Texts are cut at white space only, and
+    the terms of each piece are remembered: no word crosses such a cut.
     """
 
     def __init__(self, vocabulary: np.ndarray | None = None):
         self._places = None if vocabulary is None else {t: i for i, t in enumerate(vocabulary.tolist())}
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
-        names = [word, *(word[:n] + "*" for n in STEM_CHARS if len(word) > n)]
+    def __missing__(self, piece: str) -> bytes:
+        names = []
+        for word in _WORD.findall(piece):
+            names += [word, *(word[:n] + "*" for n in STEM_CHARS if len(word) > n)]
         terms = [xxhash.xxh64_intdigest(name) - (1 << 63) for name in names]
         if self._places is not None:
             terms = [self._places[t] for t in terms if t in self._places]
-        self[word] = found = tuple(terms)
+        self[piece] = found = array("q", terms).tobytes()
         return found
 
-    def count(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """The text's distinct terms in order, and how often each occurs."""
+    def _terms(self, pieces: Iterable[str]) -> np.ndarray:
         if len(self) > REMEMBERED_WORDS:
             self.clear()
-        terms = chain.from_iterable(map(self.__getitem__, _WORD.findall(text.lower())))
-        return np.unique(np.fromiter(terms, np.int64), return_counts=True)
+        return np.frombuffer(b"".join(map(self.__getitem__, pieces)), np.int64)
+
+    def count(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """The text's distinct terms in order, and how often each occurs."""
+        return np.unique(self._terms(text.lower().split()), return_counts=True)
+
+    def held(self, text: str) -> np.ndarray:
+        """The text's terms in any order; some may repeat."""
+        return self._terms(set(text.lower().split()))
 
 
 def _spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -156,7 +166,7 @@ class ExampleIndex:
     def rows(self) -> np.ndarray:
         """Weights of the frequent terms in all examples, made where they are used."""
         row, example, weight = self.frequent_postings
-        rows = np.zeros((int(row.max(initial=-1)) + 1, len(self.ids)))
+        rows = np.zeros((int(row.max(initial=-1)) + 1, len(self.ids)), np.float32)
         rows[row, example] = weight
         return rows
 
@@ -167,7 +177,7 @@ class ExampleIndex:
         id takes no part.
         """
         queries = [_unit(term, counts, self.idf) for term, counts in texts]
-        parts = np.zeros((len(texts), len(self.rows) + 1))  # the last column takes what is not frequent
+        parts = np.zeros((len(texts), len(self.rows) + 1), np.float32)  # the last column takes what is not frequent
         for part, (term, _), query in zip(parts, texts, queries):
             part[self.frequent[term]] = query
         for (term, _), query, scores, own in zip(texts, queries, parts[:, :-1] @ self.rows, ids):
@@ -232,7 +242,7 @@ def document_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> tuple[int,
         for batch in batches:
             for part in text_chunks(batch.column("text")):
                 for text in part:
-                    held[terms.count(text)[0]] += 1
+                    held[terms.held(text)] += 1  # adds one for a term that repeats, too
                 held[-1] += len(part)
         found = np.flatnonzero(held)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(held[found])], ["place", "n"])
