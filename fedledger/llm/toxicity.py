@@ -58,14 +58,19 @@ class TermCounter(dict):
     """
 
     def __init__(self, vocabulary: np.ndarray | None = None):
-        self._places = None if vocabulary is None else {t: i for i, t in enumerate(vocabulary.tolist())}
+        self._places = None if vocabulary is None else {t + (1 << 63): i for i, t in enumerate(vocabulary.tolist())}
 
     def __missing__(self, piece: str) -> bytes:
         names = []
-        for word in _WORD.findall(piece):
-            names += [word, *(word[:n] + "*" for n in STEM_CHARS if len(word) > n)]
-        terms = [xxhash.xxh64_intdigest(name) - (1 << 63) for name in names]
-        if self._places is not None:
+        for word in (piece,) if piece.isalpha() else _WORD.findall(piece):
+            names.append(word)
+            for n in STEM_CHARS:
+                if len(word) > n:
+                    names.append(word[:n] + "*")
+        terms = map(xxhash.xxh64_intdigest, names)
+        if self._places is None:
+            terms = [t - (1 << 63) for t in terms]
+        else:
             terms = [self._places[t] for t in terms if t in self._places]
         self[piece] = found = array("q", terms).tobytes()
         return found
@@ -85,10 +90,10 @@ class TermCounter(dict):
 
 
 def _spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All places from each start to before its end, and which span each is of."""
+    """All places from each start to before its end, and the size of each span."""
     sizes = ends - starts
-    of = np.repeat(np.arange(len(sizes)), sizes)
-    return np.arange(len(of)) + (starts - np.cumsum(sizes) + sizes)[of], of
+    until = np.cumsum(sizes)
+    return np.arange(until[-1] if len(until) else 0) + np.repeat(ends - until, sizes), sizes
 
 
 @dataclass
@@ -186,18 +191,19 @@ class ExampleIndex:
     def _search(self, term: np.ndarray, query: np.ndarray, scores: np.ndarray, others: np.ndarray, k: int) -> list[tuple[float, int]]:
         """The nearest examples, given what the frequent terms add to the ``scores``."""
         scores = scores * others
-        cells, of = _spans(self.cells_from[term], self.cells_from[term + 1])
-        weight, block = query[of], self.cell_block[cells]
+        cells, held = _spans(self.cells_from[term], self.cells_from[term + 1])
+        weight, block = np.repeat(query, held), self.cell_block.take(cells)
         starts = np.arange(0, len(scores), BLOCK)
-        bounds = np.maximum.reduceat(scores, starts) + np.bincount(block, weight * self.cell_max[cells], len(starts))
+        bounds = np.maximum.reduceat(scores, starts) + np.bincount(block, weight * self.cell_max.take(cells), len(starts))
         order = np.argsort(-bounds, kind="stable")
         exact, least, first, size = np.zeros(len(scores)), 0.0, 0, 8
         while first < len(order) and bounds[order[first]] > 0 and bounds[order[first]] >= least - 1e-12:
             wanted = np.zeros(len(order), dtype=bool)
             wanted[order[first : first + size]] = True
             read = np.flatnonzero(wanted[block])
-            postings, cell = _spans(self.postings_from[cells[read]], self.postings_from[cells[read] + 1])
-            added = np.bincount(self.posting_example[postings], weight[read][cell] * self.posting_weight[postings], len(scores))
+            postings, held = _spans(self.postings_from.take(cells[read]), self.postings_from.take(cells[read] + 1))
+            weights = np.repeat(weight[read], held) * self.posting_weight.take(postings)
+            added = np.bincount(self.posting_example.take(postings), weights, len(scores))
             exact += np.where(np.repeat(wanted, BLOCK)[: len(scores)], scores + added * others, 0)
             if len(exact) > k:
                 least = np.partition(exact, -k)[-k]
