@@ -38,13 +38,13 @@ BLOCK = 512
 #: Terms in at least this share of the examples stand in the matrix.
 FREQUENT = 1 / 16
 #: Texts that multiply it at once.
-TEXTS_AT_ONCE = 64
+TEXTS_AT_ONCE = 256
 #: Similarity that the share of label 1 among unlike texts counts for in a vote.
 PRIOR_WEIGHT = 0.1
 #: Texts also count as terms the starts of their longer words, so that inflected words meet.
 STEM_CHARS = (4, 5)
 #: Words whose terms a Python worker remembers; a full memory starts afresh.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 1_000_000
 
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -59,25 +59,31 @@ class TermCounter(dict):
 
     def __init__(self, vocabulary: np.ndarray | None = None):
         self._places = None if vocabulary is None else {t + (1 << 63): i for i, t in enumerate(vocabulary.tolist())}
+        self._stems: dict[str, list[int]] = {}  # by the start of a word
 
     def __missing__(self, piece: str) -> bytes:
-        names = []
+        terms = []
         for word in (piece,) if piece.isalpha() else _WORD.findall(piece):
-            names.append(word)
-            for n in STEM_CHARS:
-                if len(word) > n:
-                    names.append(word[:n] + "*")
-        terms = map(xxhash.xxh64_intdigest, names)
-        if self._places is None:
-            terms = [t - (1 << 63) for t in terms]
-        else:
-            terms = [self._places[t] for t in terms if t in self._places]
+            terms += self._named(word)
+            if len(word) > STEM_CHARS[0]:
+                start = word[: STEM_CHARS[-1] + 1]
+                if start not in self._stems:
+                    self._stems[start] = [t for n in STEM_CHARS if len(start) > n for t in self._named(start[:n] + "*")]
+                terms += self._stems[start]
         self[piece] = found = array("q", terms).tobytes()
         return found
 
+    def _named(self, name: str) -> tuple[int, ...]:
+        """The term of this name, if it is to be counted."""
+        term = xxhash.xxh64_intdigest(name)
+        if self._places is None:
+            return (term - (1 << 63),)
+        return (self._places[term],) if term in self._places else ()
+
     def _terms(self, pieces: Iterable[str]) -> np.ndarray:
         if len(self) > REMEMBERED_WORDS:
             self.clear()
+            self._stems.clear()
         return np.frombuffer(b"".join(map(self.__getitem__, pieces)), np.int64)
 
     def count(self, text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -167,6 +173,11 @@ class ExampleIndex:
             unlike=(sum(y * w for y, w in empty) + 0.1) / (sum(w for _, w in empty) + 1),
         )
 
+    @cached_property
+    def terms(self) -> TermCounter:
+        """Counts the terms of texts, and remembers their words as long as the index lives."""
+        return TermCounter(self.vocabulary)
+
     @cached_property
     def rows(self) -> np.ndarray:
         """Weights of the frequent terms in all examples, made where they are used."""
@@ -240,11 +251,13 @@ def label_gain(held: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 def document_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> tuple[int, np.ndarray]:
     """Number of all documents, and of those that hold each term."""
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)  # bounded by the number of examples
+    size = len(vocabulary)
+    # Bounded by the number of examples; a Python worker keeps it, and the words it met, from task to task.
+    shared = docs.sparkSession.sparkContext.broadcast(TermCounter(vocabulary))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms = TermCounter(shared.value)
-        held = np.zeros(len(shared.value) + 1, dtype=np.int64)  # the last counts the documents
+        terms = shared.value
+        held = np.zeros(size + 1, dtype=np.int64)  # the last counts the documents
         for batch in batches:
             for part in text_chunks(batch.column("text")):
                 for text in part:
@@ -337,7 +350,7 @@ def toxicity(spark: SparkSession, doc_id: Column | str, text: Column | str, inde
     @F.arrow_udf("score double, evidence array<long>")
     def of(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         own = shared.value
-        terms = TermCounter(own.vocabulary)
+        terms = own.terms
         for ids, texts in batches:
             counts, names, found = (terms.count(t) for part in text_chunks(texts) for t in part), ids.to_pylist(), []
             for at in range(0, len(names), TEXTS_AT_ONCE):
