@@ -7,12 +7,14 @@ quoted, with inner quotes doubled, but a record is always one line.
 from __future__ import annotations
 
 import csv
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fedledger.schema import TRANSFER_COLUMNS
+from fedledger.session import work_dir
 from fedledger.sources.csv_lines import MISSING_TOKENS, typed_cell
 from fedledger.sources.files import read_csv_lines
 
@@ -62,7 +64,14 @@ def parse_transfer_file(spark: SparkSession, path: str) -> DataFrame:
 
 def import_transfer_file(spark: SparkSession, path: str, rejects_path: str) -> DataFrame:
     """Typed rows of the good lines; line_no and reason of the others
-    replace the table at ``rejects_path``."""
-    parsed = parse_transfer_file(spark, path)
+    replace the table at ``rejects_path``.
+
+    Every line is parsed once, into a table under the work folder that both are
+    read from.  A filter on ``reason`` over the parser itself would be pushed
+    below it and parse a line again for every cell that it tests.
+    """
+    table = f"{work_dir(spark)}/transfer-files/{uuid.uuid4().hex}"
+    parse_transfer_file(spark, path).write.parquet(table)
+    parsed = spark.read.parquet(table)
     parsed.where("reason is not null").select("line_no", "reason").write.mode("overwrite").parquet(rejects_path)
     return parsed.where("reason is null").drop("reason")

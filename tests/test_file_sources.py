@@ -80,3 +80,12 @@ def test_quoted_transfer_file(spark, tmp_path):
     ]
     rejects = spark.read.parquet(str(tmp_path / "rejects")).collect()
     assert sorted(map(tuple, rejects)) == [(4, "field_count"), (5, "bad_value")]
+
+
+def test_imported_rows_are_not_parsed_again(spark, tmp_path):
+    # Transfers made up for the test.
+    (tmp_path / "all.csv").write_text("txn_id,amount\n1,2.5\n2,3.5\nx,1\n")
+    rows = import_transfer_file(spark, str(tmp_path / "all.csv"), str(tmp_path / "rejects"))
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert "reason" in plan and "from_csv" not in plan
+    assert sorted((r.line_no, r.txn_id, r.amount) for r in rows.collect()) == [(2, 1, 2.5), (3, 2, 3.5)]
