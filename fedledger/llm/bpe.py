@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fedledger.llm.word_cache import WordCache
+from fedledger.llm.word_cache import PieceCache
 from fedledger.session import read_table, ship_library
 
 #: How texts split into pieces before merging, for the vocabularies of ``byte_bpe_50k``.
@@ -147,10 +147,10 @@ class BytePairEncoder:
                 done.update((p, ids[a:b]) for p, a, b in zip(part, [0, *ends], ends))
         return done
 
-    def encode_words(self, lead: str, words: list[str]) -> list[bytes]:
-        """Ids of each word with ``lead`` before it, its pieces merged separately."""
-        plain = {w: (lead + w).encode("utf-8") for w in words if w.isalpha()}  # one piece each
-        split = {w: [p.encode("utf-8") for p in self._split.findall(lead + w)] for w in words if w not in plain}
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of each word or other cut of a text, its pieces merged separately."""
+        plain = {w: w.encode("utf-8") for w in words if w.removeprefix(" ").isalpha()}  # one piece each
+        split = {w: [p.encode("utf-8") for p in self._split.findall(w)] for w in words if w not in plain}
         ids = self.encode_pieces(list({*plain.values(), *(p for pieces in split.values() for p in pieces)}))
         return [ids[plain[w]] if w in plain else b"".join(map(ids.__getitem__, split[w])) for w in words]
 
@@ -159,7 +159,7 @@ class BytePairEncoder:
         return b"".join(map(self._bytes.__getitem__, ids))
 
 
-_ENCODERS: dict[tuple[str, str], tuple[BytePairEncoder, WordCache]] = {}
+_ENCODERS: dict[tuple[str, str], tuple[BytePairEncoder, PieceCache]] = {}
 
 
 class BytePairCodec:
@@ -176,10 +176,10 @@ class BytePairCodec:
         shared = spark.sparkContext.broadcast(content)
         key = hashlib.sha1(content).hexdigest(), pattern
 
-        def encoder() -> tuple[BytePairEncoder, WordCache]:
+        def encoder() -> tuple[BytePairEncoder, PieceCache]:
             if key not in _ENCODERS:
                 own = BytePairEncoder(parse_ranks(shared.value), pattern)
-                _ENCODERS[key] = own, WordCache(own.encode_words)
+                _ENCODERS[key] = own, PieceCache(own.encode_words, pattern == SPLIT_PATTERN)
             return _ENCODERS[key]
 
         @F.arrow_udf("array<int>")

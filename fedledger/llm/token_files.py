@@ -9,22 +9,51 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import uuid
 import zlib
 from array import array
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from fedledger.llm.word_cache import WordCache
+from fedledger.llm.word_cache import PieceCache
 from fedledger.session import read_table, ship_library, work_dir
 
 #: ``monotonically_increasing_id`` keeps the partition number above this bit.
 _PARTITION_BIT = 33
-_CACHES: dict[tuple[str, int], WordCache] = {}
+_CACHES: dict[str, PieceCache] = {}
+
+#: A word that byte-level splitting leaves whole, with the space before it.
+_is_word = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+").fullmatch
+
+
+def piece_cache(tokenizer: Tokenizer) -> PieceCache:
+    """Cache of the ids that a tokenizer gives to pieces of text.
+
+    Byte-level splitting leaves a plain word whole, so the tokenizer's model
+    merges it directly, in less than half the time of the full steps.  All other
+    pieces, and all pieces under other rules, take the full steps.
+    """
+    split, merge = tokenizer.pre_tokenizer, tokenizer.model.tokenize
+    byte_level = (
+        isinstance(split, ByteLevel) and split.use_regex and not split.add_prefix_space and tokenizer.normalizer is None
+        and all(t.special for t in tokenizer.get_added_tokens_decoder().values())
+    )
+    latin = [c for c in map(chr, range(256)) if c == " " or _is_word(c)]
+    letters = str.maketrans({c: split.pre_tokenize_str(c)[0][0] for c in latin}) if byte_level else {}
+
+    def encode(pieces: list[str]) -> list[bytes]:
+        rest = [p for p in pieces if not (byte_level and _is_word(p))]
+        full = dict(zip(rest, tokenizer.encode_batch_fast(rest, add_special_tokens=False)))
+        return [array("i", full[p].ids if p in full else [t.id for t in merge(p.translate(letters))]).tobytes() for p in pieces]
+
+    return PieceCache(encode, usual_pattern=byte_level)
 
 
 def library_encoder(spark: SparkSession, tokenizer_path: str, end_id: int):
@@ -39,17 +68,13 @@ def library_encoder(spark: SparkSession, tokenizer_path: str, end_id: int):
     shared = spark.sparkContext.broadcast(content)
     key = hashlib.sha1(content).hexdigest()
 
-    def cache() -> WordCache:
+    def cache() -> PieceCache:
         if key not in _CACHES:
             os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one core a task
             tokenizer = Tokenizer.from_buffer(shared.value)
             tokenizer.encode_special_tokens = True
 
-            def encode_new(lead: str, words: list[str]) -> list[bytes]:
-                found = tokenizer.encode_batch_fast([lead + w for w in words], add_special_tokens=False)
-                return [array("i", x.ids).tobytes() for x in found]
-
-            _CACHES[key] = WordCache(encode_new)
+            _CACHES[key] = piece_cache(tokenizer)
         return _CACHES[key]
 
     @F.arrow_udf("array<int>")
